@@ -90,3 +90,26 @@ def segmentation_image_key(stem: Column | str) -> Column:
 def segmentation_label_key(stem: Column | str) -> Column:
     """``segmentation/labels/<stem>.json``."""
     return F.concat(F.lit("segmentation/labels/"), _col(stem), F.lit(".json"))
+
+
+# Reference SQL (DuckDB dialect) for the path expressions over the listing table ``plate_files``.
+
+FILE_STEMS_SQL = """
+SELECT path,
+       regexp_extract(path, '[^/]*$') AS name,
+       CASE WHEN ends_with(regexp_extract(path, '[^/]*$'), '.json')
+            THEN left(regexp_extract(path, '[^/]*$'), length(regexp_extract(path, '[^/]*$')) - 5)
+            ELSE regexp_extract(path, '[^/]*$') END AS stem
+FROM plate_files
+"""
+
+IMAGE_PATHS_SQL = """
+SELECT path, left(path, length(path) - 5) || '.jpg' AS image_path
+FROM plate_files
+WHERE ends_with(path, '.json')
+"""
+
+LOCAL_PATHS_SQL = """
+SELECT path, CASE WHEN starts_with(path, 'file:') THEN substr(path, 6) ELSE path END AS local_path
+FROM plate_files
+"""

@@ -63,3 +63,42 @@ def product_totals_clean(receipts: DataFrame) -> DataFrame:
         F.sum(q).cast("bigint").alias("total"),
         F.count_if(q < 0).alias("returns"),
         F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint").alias("returned"))
+
+
+# Reference SQL (DuckDB dialect) over the sale lines table ``store_receipts``.
+
+PRODUCT_PAIRS_SQL = """
+SELECT product AS key, quantity AS value FROM store_receipts
+"""
+
+PRODUCT_VALUES_SQL = """
+SELECT product,
+       list(sale_id ORDER BY sale_id) AS sale_ids,
+       list(quantity ORDER BY sale_id, quantity NULLS LAST) AS quantities
+FROM store_receipts
+GROUP BY product
+"""
+
+PRODUCT_TOTALS_SQL = """
+SELECT product, CAST(sum(quantity) AS BIGINT) AS total FROM store_receipts GROUP BY product
+"""
+
+STORE_PRODUCT_TOTALS_SQL = """
+SELECT store, product, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS total
+FROM store_receipts
+GROUP BY store, product
+"""
+
+CLEAN_PRODUCT_TOTALS_SQL = """
+WITH once AS (
+  SELECT sale_id, any_value(product) AS product, any_value(quantity) AS quantity
+  FROM store_receipts GROUP BY sale_id
+)
+SELECT lower(regexp_replace(product, '^\\s+|\\s+$', '', 'g')) AS product_key,
+       count(*) AS lines,
+       CAST(sum(quantity) AS BIGINT) AS total,
+       count(*) FILTER (WHERE quantity < 0) AS returns,
+       CAST(coalesce(-sum(quantity) FILTER (WHERE quantity < 0), 0) AS BIGINT) AS returned
+FROM once
+GROUP BY 1
+"""

@@ -163,3 +163,30 @@ def orphan_images(files: DataFrame) -> DataFrame:
         "path", paths.sibling_path("path", paths.IMAGE_SUFFIX, paths.ANNOTATION_SUFFIX).alias("json_path"))
     anns = annotation_files(files.select("path")).select(F.col("path").alias("json_path"))
     return imgs.join(anns, "json_path", "left_anti").select("path", "json_path")
+
+
+# Reference SQL (DuckDB dialect) for pairing over the listing table ``plate_files``.
+
+SAMPLE_PAIRS_SQL = """
+SELECT left(a.path, length(a.path) - 5) AS sample_key, a.path AS json_path,
+       i.path AS image_path, i.length AS image_length
+FROM plate_files a
+JOIN plate_files i ON i.path = left(a.path, length(a.path) - 5) || '.jpg'
+WHERE ends_with(a.path, '.json')
+"""
+
+MISSING_IMAGES_SQL = """
+SELECT a.path, left(a.path, length(a.path) - 5) || '.jpg' AS image_path
+FROM plate_files a
+WHERE ends_with(a.path, '.json')
+  AND NOT EXISTS (SELECT 1 FROM plate_files i
+                  WHERE i.path = left(a.path, length(a.path) - 5) || '.jpg')
+"""
+
+ORPHAN_IMAGES_SQL = """
+SELECT i.path, left(i.path, length(i.path) - 4) || '.json' AS json_path
+FROM plate_files i
+WHERE ends_with(i.path, '.jpg')
+  AND NOT EXISTS (SELECT 1 FROM plate_files a
+                  WHERE a.path = left(i.path, length(i.path) - 4) || '.json')
+"""

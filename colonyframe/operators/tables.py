@@ -146,3 +146,47 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) over ``flower_samples``, ``species_names`` and ``store_receipts``.
+
+FLOWER_MEASURES_SQL = """
+SELECT sepal_length, petal_length, species FROM flower_samples
+"""
+
+SEPAL_AREAS_SQL = """
+SELECT *, sepal_length * sepal_width AS sepal_area FROM flower_samples
+"""
+
+FLOWERS_SQL = """
+SELECT sepal_length, sepal_width, petal_length, petal_width, species FROM flower_samples
+"""
+
+LARGE_SETOSA_SQL = """
+SELECT * FROM flower_samples WHERE sepal_length > 5.0 AND species = 'setosa'
+"""
+
+SEPAL_LENGTH_RANKS_SQL = """
+SELECT rank() OVER (ORDER BY sepal_length DESC NULLS LAST) AS rank, *
+FROM flower_samples
+"""
+
+FLOWER_COMMON_NAMES_SQL = """
+SELECT f.species, n.common_name, f.sepal_length, f.petal_length
+FROM flower_samples f JOIN species_names n ON f.species = n.species
+"""
+
+TABLE_ROW_COUNTS_SQL = """
+SELECT 'plate_files' AS table_name, count(*) AS rows FROM plate_files
+UNION ALL SELECT 'store_receipts', count(*) FROM store_receipts
+UNION ALL SELECT 'flower_samples', count(*) FROM flower_samples
+UNION ALL SELECT 'species_names', count(*) FROM species_names
+"""
+
+SALE_ID_RANGE_SQL = """
+SELECT * FROM store_receipts WHERE sale_id >= 1000 AND sale_id < 2000
+"""
+
+SALE_LINES_SQL = """
+SELECT sale_id, store, product, quantity FROM store_receipts
+"""

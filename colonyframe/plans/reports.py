@@ -217,3 +217,16 @@ def validate_dataset(files: DataFrame) -> DataFrame:
                      "_json", "left_anti")
                .select("path", F.lit("orphan_image").alias("issue"), F.lit(1).alias("n")))
     return per_file.unionByName(dup).unionByName(orphans)
+
+
+# Reference SQL (DuckDB dialect) for collection_inventory over the listing table ``plate_files``.
+FOLDER_INVENTORY_SQL = """
+SELECT left(path, length(path) - length(regexp_extract(path, '[^/]*$')) - 1) AS folder,
+       count(*) FILTER (WHERE ends_with(path, '.json')) AS json_files,
+       count(*) FILTER (WHERE ends_with(path, '.jpg')) AS image_files,
+       count(*) FILTER (WHERE NOT ends_with(path, '.json') AND NOT ends_with(path, '.jpg')) AS other_files,
+       count(*) FILTER (WHERE length = 0) AS empty_files,
+       CAST(coalesce(sum(length), 0) AS BIGINT) AS bytes
+FROM plate_files
+GROUP BY 1
+"""

@@ -97,3 +97,9 @@ def annotation_files(files: DataFrame) -> DataFrame:
 def image_files(files: DataFrame) -> DataFrame:
     """Rows whose path ends in ``.jpg``."""
     return files.filter(paths.has_suffix("path", paths.IMAGE_SUFFIX))
+
+
+# Reference SQL (DuckDB dialect): annotation paths of the listing table ``plate_files``.
+ANNOTATION_PATHS_SQL = """
+SELECT path FROM plate_files WHERE ends_with(path, '.json')
+"""
