@@ -10,6 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from colonyframe.session import ship_package
@@ -85,7 +86,7 @@ def rescaled_labels(target: tuple[int, int] = TARGET_SIZE):
                              F.col("image_width"), F.col("image_height"))
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _rewrite_documents(text: pd.Series, new_labels: pd.Series) -> pd.Series:
     return pd.Series([docs.rewrite_document(t, n) for t, n in zip(text, new_labels)], dtype=object)
 
