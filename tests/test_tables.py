@@ -31,7 +31,7 @@ def test_describe_matches_statistics(spark):
     assert set(got) == {"sepal_length", "sepal_width", "petal_length", "petal_width"}
     values = [r[0] for r in FLOWERS if r[0] is not None]
     s = got["sepal_length"]
-    assert s.count == len(values) and math.isclose(s.mean, statistics.mean(values))
+    assert s["count"] == len(values) and math.isclose(s.mean, statistics.mean(values))
     assert math.isclose(s.stddev, statistics.stdev(values)) and (s.min, s.max) == (4.9, 7.7)
 
 
