@@ -3,9 +3,10 @@
 Decoding and JPEG encoding run in the JVM (``colonyframe.codec``); resizing and cropping run in
 ``mapInArrow`` tasks with NumPy (``colonyframe.operators.pixels``). Images are processed one at a
 time inside a task and Arrow batches are kept small, so a 4000 x 4000 plate (48 MB decoded) never
-sits in memory next to thousands of others. Image bytes are never shuffled: annotations are
-broadcast to the image scan when their total size is proven small, and otherwise joined by key
-before decoding.
+sits in memory next to thousands of others. Decoded pixels are never shuffled. Encoded image
+bytes stay where they were scanned when annotations are broadcast to the scan (their total size
+is measured first); beyond that size both sides are joined by key before decoding. A collection
+small enough to sit in a few splits is spread over the cores first (``spread``).
 """
 
 from __future__ import annotations
@@ -64,7 +65,7 @@ def decoded_images(files: DataFrame) -> DataFrame:
     """``.jpg`` files that decode: path, width, height, n_channels, data (BGR rows)."""
     codec.register(files.sparkSession)
     px = codec.decode_image(F.col("content"))
-    return (image_files(files).select("path", px.alias("_px"))
+    return (spread(image_files(files).select("path", "content"), files).select("path", px.alias("_px"))
             .filter(F.col("_px").isNotNull())
             .select("path", "_px.width", "_px.height", "_px.n_channels", "_px.data"))
 
@@ -202,6 +203,34 @@ def _item_batches(target: tuple[int, int], segmentation: bool, crops: bool):
     return run
 
 
+def rebalance_limit(spark: SparkSession) -> int:
+    """Largest total image size, in bytes, that is redistributed before pixel work."""
+    return int(spark.conf.get("spark.colonyframe.imageRebalanceBytes", str(2 * 1024 ** 3)))
+
+
+def image_bytes(files: DataFrame) -> int:
+    """Total size of the ``.jpg`` files, read from the listing's ``length`` column only."""
+    total = (files.select("path", "length").filter(paths.has_suffix("path", paths.IMAGE_SUFFIX))
+             .agg(F.coalesce(F.sum("length"), F.lit(0)).alias("n")).first())
+    return int(total["n"])
+
+
+def spread(image_rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Image rows spread over the cluster's cores before decoding, when that is cheap.
+
+    A large collection is scanned in many splits (one file or row group each), so its image rows
+    are already spread and are never shuffled. A small listing can sit in a single row group,
+    which would leave every image to one task; when the images' total size is under
+    ``spark.colonyframe.imageRebalanceBytes`` they are hash-partitioned on path across
+    ``2 x defaultParallelism`` partitions, costing one small shuffle of encoded bytes.
+    """
+    spark = files.sparkSession
+    if image_bytes(files) > rebalance_limit(spark):
+        return image_rows
+    n = max(2 * spark.sparkContext.defaultParallelism, 1)
+    return image_rows.repartition(n, image_rows.columns[0])
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """Largest total annotation size, in bytes, that is broadcast to the image scan."""
     return int(spark.conf.get("spark.colonyframe.annotationBroadcastBytes", str(256 * 1024 * 1024)))
@@ -211,8 +240,9 @@ def join_images(samples: DataFrame, files: DataFrame, annotation_bytes: int) ->
     """Samples joined to their image bytes on ``image_path`` without moving image bytes when the
     annotations are small enough to broadcast (``annotation_bytes`` is their measured total)."""
     imgs = image_files(files).select(F.col("path").alias("image_path"), "content")
-    side = F.broadcast(samples) if annotation_bytes <= broadcast_limit(files.sparkSession) else samples
-    return imgs.join(side, "image_path", "inner")
+    if annotation_bytes <= broadcast_limit(files.sparkSession):
+        return spread(imgs.join(F.broadcast(samples), "image_path", "inner"), files)
+    return imgs.join(samples, "image_path", "inner")
 
 
 def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
