@@ -204,6 +204,11 @@ def status_message(spark, tables_dir):
     return reports.status_message(plates(spark, tables_dir))
 
 
+def image_size_profile(spark, tables_dir):
+    """Decoded image sizes and channel counts per folder."""
+    return reports.image_size_profile(plates(spark, tables_dir))
+
+
 def validate_dataset(spark, tables_dir):
     """Every problem found, file by file."""
     return reports.validate_dataset(plates(spark, tables_dir))

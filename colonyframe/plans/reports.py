@@ -230,3 +230,15 @@ SELECT left(path, length(path) - length(regexp_extract(path, '[^/]*$')) - 1) AS
 FROM plate_files
 GROUP BY 1
 """
+
+
+def image_size_profile(files: DataFrame) -> DataFrame:
+    """Decoded image sizes per folder: how many images of each width, height and channel count,
+    and how many do not decode, to check the fixed-size assumption before rescaling boxes."""
+    imgs = image_status(files).join(
+        image_files(files.select("path", "length")).select(F.col("path").alias("image_path"), "length"),
+        "image_path")
+    return imgs.groupBy(paths.folder("image_path").alias("folder"), "image_width", "image_height",
+                        F.col("image_channels").alias("n_channels")).agg(
+        F.count(F.lit(1)).alias("images"),
+        F.sum("length").cast("bigint").alias("bytes"))
