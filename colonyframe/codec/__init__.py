@@ -54,7 +54,7 @@ ENCODE = "cf_encode_jpeg"
 
 def _jar_cache_dir() -> Path:
     base = os.environ.get("COLONYFRAME_JAR_DIR") or os.path.join(
-        os.environ.get("XDG_CACHE_HOME") or os.path.join(Path.home(), ".cache"), "colonyframe"
+        tempfile.gettempdir(), f"colonyframe-cache-{os.getuid()}"
     )
     return Path(base)
 

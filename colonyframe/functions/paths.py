@@ -92,7 +92,7 @@ def segmentation_label_key(stem: Column | str) -> Column:
     return F.concat(F.lit("segmentation/labels/"), _col(stem), F.lit(".json"))
 
 
-# Reference SQL (DuckDB dialect) for the path expressions over the listing table ``plate_files``.
+# Expected-result SQL (DuckDB dialect) for the path expressions over the listing table ``plate_files``.
 
 FILE_STEMS_SQL = """
 SELECT path,

@@ -65,7 +65,7 @@ def product_totals_clean(receipts: DataFrame) -> DataFrame:
         F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint").alias("returned"))
 
 
-# Reference SQL (DuckDB dialect) over the sale lines table ``store_receipts``.
+# Expected-result SQL (DuckDB dialect) over the sale lines table ``store_receipts``.
 
 PRODUCT_PAIRS_SQL = """
 SELECT product AS key, quantity AS value FROM store_receipts

@@ -109,7 +109,7 @@ def image_paths(files: DataFrame) -> DataFrame:
 
 def sample_outcomes(files: DataFrame, check_unsafe_class: bool = True,
                     parsed: DataFrame | None = None) -> DataFrame:
-    """One row per annotation file with the dataset build's verdict.
+    """One row per annotation file with the dataset build's outcome.
 
     Columns: every column of ``parse_annotations`` except ``doc``, plus image_width, image_height,
     image_channels, image_present, reason (null when ok), status ('ok' / 'error'), error, boxes.
@@ -165,7 +165,7 @@ def orphan_images(files: DataFrame) -> DataFrame:
     return imgs.join(anns, "json_path", "left_anti").select("path", "json_path")
 
 
-# Reference SQL (DuckDB dialect) for pairing over the listing table ``plate_files``.
+# Expected-result SQL (DuckDB dialect) for pairing over the listing table ``plate_files``.
 
 SAMPLE_PAIRS_SQL = """
 SELECT left(a.path, length(a.path) - 5) AS sample_key, a.path AS json_path,

@@ -148,7 +148,7 @@ def count_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-# Reference SQL (DuckDB dialect) over ``flower_samples``, ``species_names`` and ``store_receipts``.
+# Expected-result SQL (DuckDB dialect) over ``flower_samples``, ``species_names`` and ``store_receipts``.
 
 FLOWER_MEASURES_SQL = """
 SELECT sepal_length, petal_length, species FROM flower_samples

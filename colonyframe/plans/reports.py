@@ -219,7 +219,7 @@ def validate_dataset(files: DataFrame) -> DataFrame:
     return per_file.unionByName(dup).unionByName(orphans)
 
 
-# Reference SQL (DuckDB dialect) for collection_inventory over the listing table ``plate_files``.
+# Expected-result SQL (DuckDB dialect) for collection_inventory over the listing table ``plate_files``.
 FOLDER_INVENTORY_SQL = """
 SELECT left(path, length(path) - length(regexp_extract(path, '[^/]*$')) - 1) AS folder,
        count(*) FILTER (WHERE ends_with(path, '.json')) AS json_files,

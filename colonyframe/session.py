@@ -37,7 +37,7 @@ def _package_digest() -> str:
 
 def _package_zip() -> Path:
     cache = Path(os.environ.get("COLONYFRAME_JAR_DIR") or os.path.join(
-        os.environ.get("XDG_CACHE_HOME") or os.path.join(Path.home(), ".cache"), "colonyframe"))
+        tempfile.gettempdir(), f"colonyframe-cache-{os.getuid()}"))
     target = cache / f"colonyframe-{_package_digest()}.zip"
     if target.exists():
         return target

@@ -99,7 +99,7 @@ def image_files(files: DataFrame) -> DataFrame:
     return files.filter(paths.has_suffix("path", paths.IMAGE_SUFFIX))
 
 
-# Reference SQL (DuckDB dialect): annotation paths of the listing table ``plate_files``.
+# Expected-result SQL (DuckDB dialect): annotation paths of the listing table ``plate_files``.
 ANNOTATION_PATHS_SQL = """
 SELECT path FROM plate_files WHERE ends_with(path, '.json')
 """
