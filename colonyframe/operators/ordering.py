@@ -43,11 +43,15 @@ def rank_by(df: DataFrame, value: str, descending: bool = True, name: str = "ran
     """SQL ``rank()`` over ``value`` (nulls last): 1 + the number of rows ordered strictly before.
 
     Ties share the smallest position of their value, taken with a grouped ``min`` (partial
-    aggregation, so a value held by a third of the rows costs no more than any other).
+    aggregation, so a value held by a third of the rows costs no more than any other); the
+    positions themselves break ties by a row id so that such a value spans several ranges.
     """
     col = F.col(value)
     order = col.desc_nulls_last() if descending else col.asc_nulls_last()
-    placed = global_positions(df, order, name="_p")
+    # Tied rows may take any positions among themselves, so a per-row tiebreak lets the range
+    # partitioner split a value held by a large share of the rows over several tasks.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    placed = global_positions(tied, order, F.col("_tie").asc(), name="_p").drop("_tie")
     first = placed.groupBy(value).agg(F.min("_p").alias("_first"))
     return (placed.join(first, placed[value].eqNullSafe(first[value]))
             .drop(first[value])
