@@ -215,7 +215,7 @@ def image_bytes(files: DataFrame) -> int:
     return int(total["n"])
 
 
-def spread(image_rows: DataFrame, files: DataFrame) -> DataFrame:
+def spread(image_rows: DataFrame, files: DataFrame, total: int | None = None) -> DataFrame:
     """Image rows spread over the cluster's cores before decoding, when that is cheap.
 
     A large collection is scanned in many splits (one file or row group each), so its image rows
@@ -225,7 +225,7 @@ def spread(image_rows: DataFrame, files: DataFrame) -> DataFrame:
     ``2 x defaultParallelism`` partitions, costing one small shuffle of encoded bytes.
     """
     spark = files.sparkSession
-    if image_bytes(files) > rebalance_limit(spark):
+    if (image_bytes(files) if total is None else total) > rebalance_limit(spark):
         return image_rows
     n = max(2 * spark.sparkContext.defaultParallelism, 1)
     return image_rows.repartition(n, image_rows.columns[0])
@@ -233,21 +233,25 @@ def spread(image_rows: DataFrame, files: DataFrame) -> DataFrame:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """Largest total annotation size, in bytes, that is broadcast to the image scan."""
-    return int(spark.conf.get("spark.colonyframe.annotationBroadcastBytes", str(256 * 1024 * 1024)))
+    return int(spark.conf.get("spark.colonyframe.annotationBroadcastBytes", str(128 * 1024 * 1024)))
 
 
-def join_images(samples: DataFrame, files: DataFrame, annotation_bytes: int) -> DataFrame:
+def join_images(samples: DataFrame, files: DataFrame, annotation_bytes: int,
+                image_size: int | None = None) -> DataFrame:
     """Samples joined to their image bytes on ``image_path`` without moving image bytes when the
     annotations are small enough to broadcast (``annotation_bytes`` is their measured total)."""
     imgs = image_files(files).select(F.col("path").alias("image_path"), "content")
     if annotation_bytes <= broadcast_limit(files.sparkSession):
-        return spread(imgs.join(F.broadcast(samples), "image_path", "inner"), files)
-    return imgs.join(samples, "image_path", "inner")
+        return spread(imgs.join(F.broadcast(samples), "image_path", "inner"), files, image_size)
+    # Too large to broadcast: both sides are hash-partitioned on the key and the annotations form
+    # the per-partition hash table, so the image rows stream through without being sorted.
+    return imgs.join(samples.hint("shuffle_hash"), "image_path", "inner")
 
 
 def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
                    target: tuple[int, int] = DEFAULT_SIZE, segmentation: bool = True,
-                   crops: bool = True, quality: int = DEFAULT_QUALITY) -> DataFrame:
+                   crops: bool = True, quality: int = DEFAULT_QUALITY,
+                   image_size: int | None = None) -> DataFrame:
     """Fused build: each image is decoded once, then resized, cropped and encoded.
 
     ``samples`` holds usable annotations (path, stem, sample_id, labels, text, image_path).
@@ -256,7 +260,7 @@ def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
     """
     _prepare(files.sparkSession)
     joined = join_images(samples.select("path", "stem", "sample_id", "labels", "text", "image_path"),
-                         files, annotation_bytes)
+                         files, annotation_bytes, image_size)
     px = codec.decode_image(F.col("content"))
     decoded = joined.select("path", "stem", "sample_id", "labels", "text", px.alias("_px")).select(
         "path", "stem", "sample_id", "labels", "text",

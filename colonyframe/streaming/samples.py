@@ -7,7 +7,8 @@ files were processed and a restarted query picks up only new ones. Each micro-ba
 1. records the images that arrived (path, time, whether they decode) in a state table;
 2. classifies the annotations that arrived against every image seen so far;
 3. builds both training sets for annotations whose image came first, reading earlier images'
-   bytes back from the source by path (a semi-join, image bytes are never kept in state);
+   bytes back from the source by path (a path filter bounded by the trigger size; image bytes
+   are never kept in state);
 4. records one outcome per annotation in a state table.
 
 State tables are Parquet folders named by micro-batch id under the checkpoint folder, rewritten
@@ -74,9 +75,16 @@ def _record_batch(batch: DataFrame, batch_id: int, static: DataFrame, state: str
     ready = classified.filter(F.col("reason").isNull())
 
     if out_root is not None and not ready.isEmpty():
-        needed = ready.select(F.col("image_path").alias("path"))
-        earlier = static.join(needed, "path", "left_semi").join(files.select("path"), "path", "left_anti")
-        scope = files.unionByName(earlier.select(*LISTING_COLUMNS))
+        # images that arrived in earlier micro-batches: at most one per annotation of this batch,
+        # so the list is bounded by the trigger size; the path filter reaches the scan, so only
+        # those files are read
+        earlier_paths = [r.image_path for r in ready.join(
+            files.select(F.col("path").alias("image_path")), "image_path", "left_anti")
+            .select("image_path").distinct().collect()]
+        scope = files
+        if earlier_paths:
+            earlier = static.filter(F.col("path").isin(earlier_paths)).select(*LISTING_COLUMNS)
+            scope = files.unionByName(earlier)
         outcomes, _ = build(scope, out_root, paths_filter=ready.select("path"))
         built = outcomes.select("path", F.col("status").alias("_built"), F.col("boxes").alias("_boxes"))
         result = classified.join(built, "path", "left").select(
