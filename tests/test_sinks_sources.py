@@ -76,3 +76,19 @@ def test_store_round_trip_lists_hidden_and_empty_files(spark, scratch):
     opts = storage.storage_options("http://store:9000", page_size=500)
     assert opts["fs.s3a.endpoint"] == "http://store:9000" and opts["fs.s3a.paging.maximum"] == "500"
     assert opts["fs.s3a.path.style.access"] == "true"
+
+
+def test_write_jobs_under_configured_root(spark, scratch, data_dir):
+    from colonyframe import jobs
+
+    spark.conf.set("spark.colonyframe.outputRoot", scratch)
+    try:
+        written = {r.key: r.written for r in jobs.write_files(spark, f"{data_dir}/sf0.01").collect()}
+        for key, n in written.items():
+            assert n is not None and os.path.getsize(os.path.join(scratch, "mirror", key)) == n
+        notes = jobs.write_annotations(spark, f"{data_dir}/sf0.01").collect()
+        for r in notes:
+            with open(os.path.join(scratch, "annotations", r.key), encoding="utf-8") as f:
+                assert f.read() == r.text
+    finally:
+        spark.conf.unset("spark.colonyframe.outputRoot")

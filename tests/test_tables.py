@@ -52,3 +52,18 @@ def test_joins_and_profiles(spark):
     assert counts == {"f": 9, "n": 4}
     assert tables.preview(df, 3).count() == 3
     assert df.select(F.lit(1)).count() == 9
+
+
+def test_rank_with_a_dominant_value_at_any_partitioning(spark):
+    # a third of the rows share one value; ranks must not depend on how the input is split
+    values = [5.0] * 300 + [float(i % 37) / 4 for i in range(600)] + [None] * 20
+    df = spark.createDataFrame([(v,) for v in values], "sepal_length double")
+    expected = {}
+    for v in values:
+        if v is not None and v not in expected:
+            expected[v] = 1 + sum(1 for w in values if w is not None and w > v)
+    nulls = 1 + sum(1 for w in values if w is not None)
+    for parts in (1, 5, 13):
+        got = tables.sort_rows(df.repartition(parts)).collect()
+        assert len(got) == len(values)
+        assert all(r["rank"] == (nulls if r.sepal_length is None else expected[r.sepal_length]) for r in got)
