@@ -110,3 +110,23 @@ def test_reports_on_made_up_collection(spark):
     oob = {(rel(r.path), r.position): r.outside for r in reports.boxes_out_of_bounds(files).collect()}
     # box 3 spans x = -3..-2: it shares no pixel with the image
     assert oob == {("bright/1.json", 2): "partly", ("bright/1.json", 3): "wholly"}
+
+
+def test_outcomes_do_not_depend_on_partitioning(spark):
+    files = collection.frame(spark)
+    base = sorted(samples.sample_outcomes(files).select("path", "reason", "boxes").collect())
+    for parts in (1, 3, 11):
+        again = samples.sample_outcomes(files.repartition(parts)).select("path", "reason", "boxes")
+        assert sorted(again.collect()) == base
+
+
+def test_duplicate_keys_are_reported_before_writing(spark):
+    rows = collection.rows() + [
+        # the same stem in a second folder, and a second sample claiming sample_id 1
+        (collection.ROOT + "copy/1.json", collection.T0, 10, collection.doc(1, [collection.box(1, 0, 0, 2, 2)])),
+    ]
+    files = spark.createDataFrame(rows, collection.SCHEMA)
+    dups = {r.key: r.n for r in reports.duplicate_output_keys(files).collect()}
+    assert dups == {"segmentation/labels/1.json": 2, "crops/E.coli/1_1.jpg": 2}
+    issues = {(rel(r.path), r.issue) for r in reports.validate_dataset(files).collect()}
+    assert ("copy/1.json", "duplicate_stem") in issues and ("bright/1.json", "duplicate_stem") in issues
