@@ -27,9 +27,6 @@ from colonyframe.sources import files as file_sources
 from colonyframe.sources import storage
 from colonyframe.streaming import samples as stream
 
-COLLECTION_ROOT = "file:/data/plates/"
-
-
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
@@ -38,6 +35,12 @@ def plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_sources.load_listing(spark, f"{tables_dir.rstrip('/')}/plate_files.parquet")
 
 
+def root_of(spark: SparkSession, files: DataFrame) -> str:
+    """Root folder of the collection: ``spark.colonyframe.collectionRoot`` when set, else the
+    deepest folder that holds every listed file."""
+    return spark.conf.get("spark.colonyframe.collectionRoot", None) or file_sources.collection_root(files)
+
+
 def output_root(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.colonyframe.outputRoot", None)
     return f"{base.rstrip('/')}/{name}" if base else work_dir(spark, name)
@@ -272,7 +275,7 @@ def write_files(spark, tables_dir):
     """Mirrors the collection under an output root, one file per row."""
     from colonyframe.functions import paths
     files = plates(spark, tables_dir)
-    keyed = files.select(paths.relative_key("path", COLLECTION_ROOT).alias("key"), "content", "length")
+    keyed = files.select(paths.relative_key("path", root_of(spark, files)).alias("key"), "content", "length")
     safe = key_is_safe(F.col("key"))
     write_keyed_files(keyed.filter(safe).select("key", "content"), output_root(spark, "mirror"))
     return keyed.select("key", F.when(safe, F.col("length")).cast("bigint").alias("written"))
@@ -282,7 +285,7 @@ def storage_access(spark, tables_dir):
     """Writes the collection to the configured store, lists it back recursively and compares."""
     files = plates(spark, tables_dir)
     store = spark.conf.get("spark.colonyframe.storeRoot", None) or output_root(spark, "store")
-    return storage.round_trip(files, store, COLLECTION_ROOT, storage.options_from_conf(spark))
+    return storage.round_trip(files, store, root_of(spark, files), storage.options_from_conf(spark))
 
 
 def process_batches(spark, tables_dir):
