@@ -58,3 +58,28 @@ def test_read_and_resize_images(spark):
     resized = images.resize_images(files, (8, 6)).collect()
     assert all(len(r.data) == 8 * 6 * r.n_channels for r in resized)
     assert len(resized) == sum(1 for r in info.values() if r.valid)
+
+
+def test_one_crop_per_box_with_the_box_size(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    import collection as col
+
+    box_lists = st.lists(st.tuples(st.integers(-20, 70), st.integers(-20, 60), st.integers(1, 30),
+                                   st.integers(1, 30)), min_size=0, max_size=12)
+
+    @settings(max_examples=6, deadline=None)
+    @given(box_lists)
+    def check(boxes):
+        labels_ = [col.box(i + 1, x, y, w, h) for i, (x, y, w, h) in enumerate(boxes)]
+        rows = [(col.ROOT + "p/1.jpg", col.T0, 0, png(64, 48)),
+                (col.ROOT + "p/1.json", col.T0, 0, col.doc(1, labels_))]
+        files = spark.createDataFrame(rows, col.SCHEMA)
+        good = samples.good_samples(files)
+        crops = images.crop_boxes(good, files, images.annotation_bytes(files)).collect()
+        assert sorted((r.position, r.width, r.height) for r in crops) == \
+            [(i + 1, w, h) for i, (_, _, w, h) in enumerate(boxes)]
+        assert all(len(r.data) == r.width * r.height * 3 for r in crops)
+
+    check()
