@@ -37,6 +37,8 @@ def test_stream_restart_processes_only_new_files(spark, scratch):
     final = {r.path: (r.status, r.boxes) for r in
              stream.stream_samples(spark, src, out, ckpt, listing="*.parquet").collect()}
     assert final[collection.ROOT + "lower/15.json"] == ("late_image", 0)
+    # the restart read only the new file: one more micro-batch, nothing replayed
+    assert sorted(os.listdir(os.path.join(ckpt, "state", "annotations"))) == ["batch=0", "batch=1"]
     batch = {r.path: (r.status, r.boxes) for r in
              datasets.prepare_datasets(collection.frame(spark), os.path.join(scratch, "batch")).collect()}
     for path, outcome in batch.items():
