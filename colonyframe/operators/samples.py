@@ -107,16 +107,28 @@ def image_paths(files: DataFrame) -> DataFrame:
     return image_files(files.select("path")).select(F.col("path").alias("image_path"))
 
 
+def save_image_status(files: DataFrame, location: str) -> DataFrame:
+    """Decodes every image once and keeps the result as a Parquet table at ``location``.
+
+    Several reports over one large collection can then share the decode (pass the returned
+    table as ``status``) instead of each decoding every image again.
+    """
+    image_status(files).write.mode("overwrite").parquet(location)
+    return files.sparkSession.read.parquet(location)
+
+
 def sample_outcomes(files: DataFrame, check_unsafe_class: bool = True,
-                    parsed: DataFrame | None = None) -> DataFrame:
+                    parsed: DataFrame | None = None, status: DataFrame | None = None) -> DataFrame:
     """One row per annotation file with the dataset build's outcome.
 
     Columns: every column of ``parse_annotations`` except ``doc``, plus image_width, image_height,
     image_channels, image_present, reason (null when ok), status ('ok' / 'error'), error, boxes.
+    ``status`` is an ``image_status`` table computed earlier (for instance by
+    ``save_image_status``); without it the images are decoded here.
     """
     parsed = parse_annotations(files) if parsed is None else parsed
     ann = parsed.drop("doc").withColumn("_json_reason", json_reason(parsed, check_unsafe_class))
-    imgs = image_status(files).withColumn("image_present", F.lit(True))
+    imgs = (image_status(files) if status is None else status).withColumn("image_present", F.lit(True))
     joined = ann.join(imgs, "image_path", "left")
     reason = F.coalesce(
         F.col("_json_reason"),

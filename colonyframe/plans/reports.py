@@ -2,6 +2,9 @@
 
 Every report is built from the annotation parse and the per-image decode status, so it is a
 handful of scans, one equi-join on metadata and partial/final aggregations; no image bytes move.
+Reports that need the decode status accept ``status``, a table saved once with
+``operators.samples.save_image_status``, so several reports over a large collection share one
+decode of every image.
 """
 
 from __future__ import annotations
@@ -22,39 +25,40 @@ from colonyframe.sources.files import annotation_files, image_files
 TARGET_SIZE = (1024, 1024)
 
 
-def run_summary(files: DataFrame) -> DataFrame:
+def run_summary(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """planned, succeeded and failed annotation files of the dataset build (one row)."""
-    o = sample_outcomes(files)
+    o = sample_outcomes(files, status=status)
     return o.agg(F.count(F.lit(1)).alias("planned"),
                  F.count_if(F.col("status") == "ok").alias("succeeded"),
                  F.count_if(F.col("status") == "error").alias("failed"))
 
 
-def split_outcomes(files: DataFrame) -> DataFrame:
+def split_outcomes(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Each annotation file with failed and the first failure reason (null when ok)."""
-    return sample_outcomes(files).select(
+    return sample_outcomes(files, status=status).select(
         "path", F.col("reason").isNotNull().alias("failed"), "reason")
 
 
-def status_message(files: DataFrame) -> DataFrame:
+def status_message(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """The build's per-sample message: 'OK: <stem>' or 'ERROR en <stem>: <description>'."""
-    o = sample_outcomes(files)
+    o = sample_outcomes(files, status=status)
     msg = F.when(F.col("status") == "ok", F.concat(F.lit("OK: "), F.col("stem"))).otherwise(
         F.concat(F.lit("ERROR en "), F.col("stem"), F.lit(": "), F.col("error")))
     return o.select("path", msg.alias("message"), (F.col("status") == "error").alias("failed"))
 
 
-def error_sample(files: DataFrame, n: int = 5) -> DataFrame:
+def error_sample(files: DataFrame, n: int = 5, status: DataFrame | None = None) -> DataFrame:
     """The first ``n`` failed files by path, ranked 1..n, with their error messages (top-k)."""
-    failed = sample_outcomes(files).filter(F.col("status") == "error").select("path", "error")
+    failed = sample_outcomes(files, status=status).filter(F.col("status") == "error").select("path", "error")
     top = failed.orderBy(F.col("path").cast("binary")).limit(n)
     w = Window.orderBy(F.col("path").cast("binary"))
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "path", "error")
 
 
-def class_box_summary(files: DataFrame, target: tuple[int, int] = TARGET_SIZE) -> DataFrame:
+def class_box_summary(files: DataFrame, target: tuple[int, int] = TARGET_SIZE,
+                      status: DataFrame | None = None) -> DataFrame:
     """Per class: boxes, plates, sum of scaled x and of scaled area after resizing to ``target``."""
-    good = sample_outcomes(files, check_unsafe_class=False).filter(F.col("status") == "ok")
+    good = sample_outcomes(files, check_unsafe_class=False, status=status).filter(F.col("status") == "ok")
     boxes = good.select("path", F.explode(rescaled_labels(target)).alias("b"))
     return boxes.groupBy(F.col("b.class").alias("class")).agg(
         F.count(F.lit(1)).alias("boxes"),
@@ -63,9 +67,9 @@ def class_box_summary(files: DataFrame, target: tuple[int, int] = TARGET_SIZE) -
         F.sum(F.col("b.width") * F.col("b.height")).cast("bigint").alias("sum_area"))
 
 
-def background_summary(files: DataFrame) -> DataFrame:
+def background_summary(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Per background of accepted samples: plates, boxes, empty plates, boxes per plate."""
-    good = sample_outcomes(files).filter(F.col("status") == "ok")
+    good = sample_outcomes(files, status=status).filter(F.col("status") == "ok")
     return good.groupBy("background").agg(
         F.count(F.lit(1)).alias("plates"),
         F.sum("boxes").cast("bigint").alias("boxes"),
@@ -137,9 +141,9 @@ def duplicate_output_keys(files: DataFrame) -> DataFrame:
             .filter(F.col("n") > 1))
 
 
-def boxes_out_of_bounds(files: DataFrame) -> DataFrame:
+def boxes_out_of_bounds(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Boxes not wholly inside their decoded image: 'partly' or 'wholly' outside."""
-    good = sample_outcomes(files, check_unsafe_class=False).filter(F.col("status") == "ok")
+    good = sample_outcomes(files, check_unsafe_class=False, status=status).filter(F.col("status") == "ok")
     b = explode_labels(good, "path", "image_width", "image_height")
     x, y, w, h = F.col("x"), F.col("y"), F.col("width"), F.col("height")
     W, H = F.col("image_width"), F.col("image_height")
@@ -154,7 +158,7 @@ def _issue(name: str, cond, n=None):
                                  (n if n is not None else F.lit(1)).cast("int").alias("n")))
 
 
-def validate_dataset(files: DataFrame) -> DataFrame:
+def validate_dataset(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Every problem of the collection, one row per file and issue, with the boxes concerned.
 
     Per-annotation issues are computed in one projection (an array of candidate issues, exploded),
@@ -162,8 +166,8 @@ def validate_dataset(files: DataFrame) -> DataFrame:
     stem and orphan images an anti-join on paths.
     """
     parsed = parse_annotations(files)
-    ann = parsed.drop("doc").join(image_status(files).withColumn("_present", F.lit(True)),
-                                  "image_path", "left")
+    imgs = image_status(files) if status is None else status
+    ann = parsed.drop("doc").join(imgs.withColumn("_present", F.lit(True)), "image_path", "left")
     labels = F.coalesce(F.col("labels"), F.array().cast(docs.LABELS_TYPE))
     readable = F.col("parse_ok")
     W, H = F.col("image_width"), F.col("image_height")
@@ -232,10 +236,10 @@ GROUP BY 1
 """
 
 
-def image_size_profile(files: DataFrame) -> DataFrame:
+def image_size_profile(files: DataFrame, status: DataFrame | None = None) -> DataFrame:
     """Decoded image sizes per folder: how many images of each width, height and channel count,
     and how many do not decode, to check the fixed-size assumption before rescaling boxes."""
-    imgs = image_status(files).join(
+    imgs = (image_status(files) if status is None else status).join(
         image_files(files.select("path", "length")).select(F.col("path").alias("image_path"), "length"),
         "image_path")
     return imgs.groupBy(paths.folder("image_path").alias("folder"), "image_width", "image_height",

@@ -93,3 +93,15 @@ def test_map_records_turns_failures_into_rows(spark):
     views = {"plates": collection.frame(spark)}
     n = records.sql_query(spark, "SELECT count(*) AS n FROM plates WHERE path LIKE '%.json'", views).first().n
     assert n == files.filter(F.col("path").endswith(".json")).count()
+
+
+def test_reports_share_a_saved_decode(spark, scratch):
+    from colonyframe.operators import samples
+
+    files = collection.frame(spark)
+    status = samples.save_image_status(files, os.path.join(scratch, "status"))
+    for report in (reports.run_summary, reports.split_outcomes, reports.background_summary,
+                   reports.validate_dataset, reports.boxes_out_of_bounds):
+        assert sorted(report(files, status=status).collect()) == sorted(report(files).collect())
+    assert sorted(reports.class_box_summary(files, status=status).collect()) == \
+        sorted(reports.class_box_summary(files).collect())
