@@ -21,6 +21,7 @@ import shutil
 import subprocess
 import tempfile
 import threading
+from importlib import resources
 from pathlib import Path
 
 from pyspark.sql import Column, SparkSession
@@ -59,27 +60,39 @@ def _jar_cache_dir() -> Path:
     return Path(base)
 
 
-def build_jar() -> Path:
-    """Compiles ImageCodec.java into a jar, reusing an earlier build of the same source."""
-    source = _SOURCE.read_bytes()
+def _run(command: list[str]) -> None:
+    """Runs a JDK tool; what it printed becomes part of the error."""
+    done = subprocess.run(command, capture_output=True, text=True)
+    if done.returncode:
+        raise RuntimeError(f"{Path(command[0]).name} could not build the image codec: "
+                           f"{(done.stderr or done.stdout)[-2000:]}")
+
+
+def build_jar(spark: SparkSession) -> Path:
+    """Compiles ImageCodec.java into a jar, reusing an earlier build of the same source.
+
+    Spark's classes come from the class path of the running JVM, which holds them wherever PySpark
+    itself was imported from (a folder, ``pyspark.zip``).
+    """
+    source = resources.files(__package__).joinpath(_SOURCE.name).read_bytes()
     digest = hashlib.sha256(source).hexdigest()[:16]
     target = _jar_cache_dir() / f"colonyframe-codec-{digest}.jar"
     if target.exists():
         return target
-    import pyspark
-
     javac = shutil.which("javac")
     jar = shutil.which("jar")
     if javac is None or jar is None:
         raise RuntimeError("javac and jar are needed to build the image codec; "
                            "or start Spark with the codec jar on its classpath")
-    classpath = os.path.join(os.path.dirname(pyspark.__file__), "jars", "*")
+    classpath = spark.sparkContext._jvm.System.getProperty("java.class.path")
     target.parent.mkdir(parents=True, exist_ok=True)
     with tempfile.TemporaryDirectory(prefix="colonyframe-javac-") as work:
-        subprocess.run([javac, "-nowarn", "-cp", classpath, "-d", work, str(_SOURCE)],
-                       check=True, capture_output=True)
+        source_file = Path(work) / "src" / _SOURCE.name  # the package may itself lie in a zip
+        source_file.parent.mkdir()
+        source_file.write_bytes(source)
+        _run([javac, "-nowarn", "-cp", classpath, "-d", f"{work}/classes", str(source_file)])
         partial = target.with_suffix(f".{os.getpid()}.tmp")
-        subprocess.run([jar, "cf", str(partial), "-C", work, "."], check=True, capture_output=True)
+        _run([jar, "cf", str(partial), "-C", f"{work}/classes", "."])
         os.replace(partial, target)
     return target
 
@@ -105,7 +118,7 @@ def register(spark: SparkSession) -> None:
         if _registered(spark):
             return
         if not _class_visible(spark):
-            spark.sql(f"ADD JAR '{build_jar().as_posix()}'")
+            spark.sql(f"ADD JAR '{build_jar(spark).as_posix()}'")
         spark.udf.registerJavaFunction(DECODE, f"{_CLASS}$Decode", DECODED_TYPE)
         spark.udf.registerJavaFunction(INFO, f"{_CLASS}$Info", INFO_TYPE)
         spark.udf.registerJavaFunction(ENCODE, f"{_CLASS}$EncodeJpeg", T.BinaryType())
