@@ -15,35 +15,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from colonyframe.session import checkpoint_dir, ship_package
+from colonyframe.session import ship_package, work_dir
 
 #: The items of a block -> for each item the index of one item of its group, itself if alone.
 Linker = Callable[[pa.Array], np.ndarray]
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder and read back.
+
+    That cuts the lineage like ``checkpoint()``, computes the rows once instead of twice, and tells the
+    optimizer their size, so that small tables are broadcast.
+    """
+    path = work_dir(rows.sparkSession, "stored")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id, component`` (the smallest id reachable) for every id in ``edges`` (``a``, ``b``).
 
     Every round hangs each id's larger neighbours, then its smaller ones, on the smallest of all. Paths
     shorten by half a round or better, and edges never multiply. Edges with a null are ignored.
     """
-    checkpoint_dir(edges.sparkSession)
-    now = (edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-           .distinct().checkpoint())
+    now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
+                 .distinct())
     mark = None
     while True:
         both = now.select(F.col("low").alias("x"), F.col("high").alias("y")).union(now.select("high", "low"))
         least = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("root"))
-        hung = both.where("y > x").join(least, "x").select(F.col("y").alias("high"), F.col("root").alias("low")).distinct()
+        hung = both.where("y > x").join(least, "x").select(F.col("y").alias("high"), F.col("root").alias("low"))
         least = hung.groupBy("high").agg(F.min("low").alias("root"))
-        after = (hung.join(least, "high").where("low > root").select(F.col("low").alias("high"), F.col("root").alias("low"))
-                 .union(least.select("high", "root")).distinct().checkpoint())
+        after = stored(hung.join(least, "high").where("low > root").select("low", "root")
+                       .union(least.select("high", "root")).toDF("high", "low"))
         seen = after.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
         if seen == mark:
             break
         now, mark = after, seen
-    stars = now.select(F.col("high").alias("id"), F.col("low").alias("component"))
-    return stars.union(now.select("low", "low").distinct())
+    return _of_stars(now.select(F.col("high").alias("a"), F.col("low").alias("b")))
+
+
+def _of_stars(edges: DataFrame) -> DataFrame:
+    """Components where each ``a`` occurs once and no ``b`` is an ``a``."""
+    least = edges.groupBy("b").agg(F.least(F.min("a"), F.col("b")).alias("component"))
+    return (edges.join(least, "b").select(F.col("a").alias("id"), "component")
+            .union(least.select("b", "component")))
 
 
 def _links(members: DataFrame, link: Linker, *block: str) -> DataFrame:
@@ -72,11 +88,11 @@ def link_clusters(members: DataFrame, link: Linker, capacity: int) -> DataFrame:
     def dealt(rows: DataFrame, seed: int) -> DataFrame:
         return rows.withColumn("block", F.pmod(F.xxhash64("id", F.lit(seed)), F.col("blocks")))
 
-    edges = _links(dealt(members, 0), link, "cluster", "block").checkpoint()
+    edges = stored(_links(dealt(members, 0), link, "cluster", "block"))
     large = members.where("blocks > 1")
     if large.isEmpty():
-        return components(edges)
-    edges = edges.union(_links(dealt(large, 1), link, "cluster", "block")).checkpoint()
+        return _of_stars(edges)  # every cluster was compared as a whole
+    edges = stored(edges.union(_links(dealt(large, 1), link, "cluster", "block")))
     joined = large.join(components(edges), "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = (joined.groupBy("cluster", "component").count()
             .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colonyframe.llm import groups, repeats, words
-from colonyframe.session import checkpoint_dir, ship_package
+from colonyframe.session import ship_package
 
 #: Edits (of UTF-8 bytes) between copies of a line, and bytes below which lines are left alone.
 EDITS, SHORTEST = 2, 20
@@ -125,7 +125,6 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_dir(spark)
     texts = repeats.keyed(docs)
 
     def per_block(rows: Callable[[words.Block, pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -154,13 +153,13 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
             return {"id": key, "line": value.view(np.int64)[line]}
         return rows
 
-    shared = (per_block(keys(), "id bigint, line bigint").groupBy("id")
-              .agg(F.min("line").alias("least"), F.max("line").alias("most"))
-              .where("least < most").select("id", "least").checkpoint())
+    shared = groups.stored(per_block(keys(), "id bigint, line bigint").groupBy("id")
+                           .agg(F.min("line").alias("least"), F.max("line").alias("most"))
+                           .where("least < most").select("id", "least"))
     chosen = spark.sparkContext.broadcast(groups.sieve(shared))
     met = (per_block(keys(chosen), "id bigint, line bigint").join(shared, "id")
            .select(F.col("line").alias("a"), F.col("least").alias("b")))
-    clusters = groups.components(met).checkpoint()
+    clusters = groups.stored(groups.components(met))
     listed = spark.sparkContext.broadcast(groups.sieve(clusters))
 
     def lines(block: words.Block, _: pa.RecordBatch) -> dict:
@@ -171,11 +170,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
         return {"id": value[known], "size": (end - start)[one][known],
                 "item": pa.array([data[a:b] for a, b in zip(start[one][known], end[one][known], strict=True)], pa.binary())}
 
-    members = (per_block(lines, "id bigint, size bigint, item binary")
-               .join(clusters.withColumnRenamed("component", "cluster"), "id").dropDuplicates(["id"]).checkpoint())
+    members = groups.stored(per_block(lines, "id bigint, size bigint, item binary")
+                            .join(clusters.withColumnRenamed("component", "cluster"), "id").dropDuplicates(["id"]))
     near = groups.link_clusters(members, _linker(edits), _BLOCK_BYTES)
     found = per_block(occurrences, "`group` bigint, doc_id bigint, digest bigint, start bigint, `end` bigint")
-    grouped = (found.join(near.withColumnRenamed("id", "group"), "group", "left")
-               .withColumn("group", F.coalesce("component", "group")).drop("component").checkpoint())
+    grouped = groups.stored(found.join(near.withColumnRenamed("id", "group"), "group", "left")
+                            .withColumn("group", F.coalesce("component", "group")).drop("component"))
     copies = repeats.later_copies(grouped, repeats.first_of_repeated(grouped))
     return repeats.cut_out(docs, copies, whole_above)

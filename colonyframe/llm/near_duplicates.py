@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colonyframe.llm import groups, words
-from colonyframe.session import checkpoint_dir, ship_package
+from colonyframe.session import ship_package
 
 #: Words of a shingle.
 SHINGLE = 5
@@ -150,9 +150,8 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_dir(spark)
-    sketched = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        _sketched, "doc_id bigint, n_shingles bigint, key binary, hashes binary, bits binary").checkpoint()
+    sketched = groups.stored(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        _sketched, "doc_id bigint, n_shingles bigint, key binary, hashes binary, bits binary"))
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     full = sketched.where(~alone)
     sets = full.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("hashes").alias("hashes"), F.first("bits").alias("bits"))
@@ -161,7 +160,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
               .select("tree", value.alias("value"), "id", "bits")
               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "tree", "value", "id")
               .sortWithinPartitions("tree", "value", "id"))
-    clusters = groups.components(forest.mapInArrow(_neighbours, "a bigint, b bigint")).checkpoint()
+    clusters = groups.stored(groups.components(forest.mapInArrow(_neighbours, "a bigint, b bigint")))
     shared = spark.sparkContext.broadcast(groups.sieve(clusters))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -174,9 +173,9 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
                     [batch.column(0).slice(block.row, len(found)), pa.array([len(s) for s in found], pa.int64()),
                      pa.array([s.tobytes() for s in found], pa.binary())], ["id", "size", "item"])
 
-    members = (docs.select(F.col("doc_id").cast("bigint"), "text")
-               .mapInArrow(full_sets, "id bigint, size bigint, item binary")
-               .where("size > 0").join(clusters.withColumnRenamed("component", "cluster"), "id").checkpoint())
+    members = groups.stored(
+        docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(full_sets, "id bigint, size bigint, item binary")
+        .where("size > 0").join(clusters.withColumnRenamed("component", "cluster"), "id"))
     linked = groups.link_clusters(members, _linker(percent), BLOCK_SHINGLES)
     found = sets.select("key", "id").join(linked, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
     placed = (full.select("doc_id", "n_shingles", "key").join(found, "key").drop("key")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from colonyframe.llm import groups, repeats, words
-from colonyframe.session import checkpoint_dir, ship_package
+from colonyframe.session import ship_package
 
 #: Words that a run of sentences has at least.
 RUN_WORDS = 30
@@ -56,7 +56,6 @@ def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS) -> DataFra
     """
     spark = docs.sparkSession
     ship_package(spark)
-    checkpoint_dir(spark)
     schema = "`group` bigint, doc_id bigint, digest bigint, start bigint, `end` bigint"
 
     def runs(chosen=None):
@@ -75,6 +74,6 @@ def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS) -> DataFra
                         ["group", "doc_id", "digest", "start", "end"])
         return repeats.keyed(docs).mapInArrow(run, schema)
 
-    repeated = repeats.first_of_repeated(runs()).checkpoint()
+    repeated = groups.stored(repeats.first_of_repeated(runs()))
     chosen = spark.sparkContext.broadcast(groups.sieve(repeated.withColumnRenamed("group", "id")))
     return repeats.cut_out(docs, repeats.later_copies(runs(chosen), repeated))
