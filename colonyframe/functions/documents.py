@@ -18,13 +18,15 @@ from __future__ import annotations
 import json
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 LABEL_STRUCT = "struct<id:int,class:string,x:double,y:double,width:double,height:double>"
 LABELS_TYPE = f"array<{LABEL_STRUCT}>"
 REQUIRED_LABEL_FIELDS = ("id", "class", "x", "y", "width", "height")
 
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # Leading JSON white space, then the opening brace of an object.
 _OBJECT_START = r"^[ \t\r\n]*\{"
 
@@ -41,22 +43,40 @@ def content_text(content: Column | str) -> Column:
 def is_json_object_text(text: Column) -> Column:
     """Cheap checks on text before parsing: valid UTF-8 whose first non-blank character is '{'.
 
-    A byte-order mark fails the second test. Together with a successful ``try_parse_json`` this
-    means the text is exactly one JSON object.
+    A byte-order mark fails the second test.
     """
     return (F.coalesce(F.call_function("is_valid_utf8", text), F.lit(False))
             & F.coalesce(F.regexp_like(text, F.lit(_OBJECT_START)), F.lit(False)))
 
 
-def is_json_object(content: Column | str) -> Column:
-    """True when the bytes are valid UTF-8 holding exactly one JSON object and no byte-order mark."""
-    text = content_text(content)
-    return is_json_object_text(text) & F.call_function("try_parse_json", text).isNotNull()
+_END = "end-of-document"
+
+
+def parse_closed(text: Column) -> Column:
+    """The text parsed as the first element of an array that a marker closes; null if that fails.
+
+    ``try_parse_json`` alone ignores whatever follows the first value.
+    """
+    return F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def only_document(closed: Column) -> Column:
+    """The document out of :func:`parse_closed`, or null when other text or values follow it."""
+    second = F.call_function("try_variant_get", closed, F.lit("$[1]"), F.lit("string"))
+    third = F.call_function("variant_get", closed, F.lit("$[2]"))
+    return F.when((second == _END) & third.isNull(), F.call_function("variant_get", closed, F.lit("$[0]")))
+
+
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Lets a document repeat a key, the last value counting, unless the session already decides."""
+    if spark.conf.get(_REPEATED_KEYS, "false") == "false":
+        spark.conf.set(_REPEATED_KEYS, "true")
 
 
 def parse_document(content: Column | str) -> Column:
-    """The document as VARIANT, or null when the bytes are not a UTF-8 JSON object."""
-    return F.when(is_json_object(content), F.call_function("try_parse_json", content_text(content)))
+    """The document as VARIANT, or null unless the bytes are exactly one UTF-8 JSON object."""
+    text = content_text(content)
+    return F.when(is_json_object_text(text), only_document(parse_closed(text)))
 
 
 def field(doc: Column, name: str, type_: str) -> Column:

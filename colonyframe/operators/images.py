@@ -5,8 +5,8 @@ Decoding and JPEG encoding run in the JVM (``colonyframe.codec``); resizing and
 time inside a task and Arrow batches are kept small, so a 4000 x 4000 plate (48 MB decoded) never
 sits in memory next to thousands of others. Decoded pixels are never shuffled. Encoded image
 bytes stay where they were scanned when annotations are broadcast to the scan (their total size
-is measured first); beyond that size both sides are joined by key before decoding. A collection
-small enough to sit in a few splits is spread over the cores first (``spread``).
+is measured first); beyond that size both sides are joined by key before decoding. A listing
+stored in few splits can be spread over more tasks first (``spread``).
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from colonyframe.functions import documents as docs
 from colonyframe.functions import paths
 from colonyframe.operators import pixels
 from colonyframe.session import ship_package
+from colonyframe.sinks.files import safe_key
 from colonyframe.sources.files import image_files
 
 DEFAULT_SIZE = (1024, 1024)
 DEFAULT_QUALITY = 75
 # Largest Arrow batch handed to a pixel kernel; a decoded plate can be tens of megabytes.
 ARROW_BATCH_BYTES = 64 * 1024 * 1024
-ARROW_BATCH_RECORDS = 16
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -41,8 +41,6 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     current = spark.conf.get(key, None)
     if current in (None, "", str(2 ** 31 - 1), "2147483647"):
         spark.conf.set(key, str(ARROW_BATCH_BYTES))
-    if int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")) > ARROW_BATCH_RECORDS:
-        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_BATCH_RECORDS))
 
 
 def _prepare(spark: SparkSession) -> None:
@@ -65,9 +63,9 @@ def decoded_images(files: DataFrame) -> DataFrame:
     """``.jpg`` files that decode: path, width, height, n_channels, data (BGR rows)."""
     codec.register(files.sparkSession)
     px = codec.decode_image(F.col("content"))
-    return (spread(image_files(files).select("path", "content"), files).select("path", px.alias("_px"))
-            .filter(F.col("_px").isNotNull())
-            .select("path", "_px.width", "_px.height", "_px.n_channels", "_px.data"))
+    # inline() keeps the decode in one place; a null filter would be pushed down and decode twice
+    return spread(image_files(files).select("path", "content")).select(
+        "path", F.inline(F.array_compact(F.array(px))))
 
 
 PIXELS_SCHEMA = T.StructType([
@@ -146,7 +144,7 @@ _ITEM_ARROW = pa.schema([
 
 
 def _trunc_scale(v, target: int, source: int) -> int:
-    return math.trunc(Fraction(v) * target / source)
+    return math.trunc(Fraction(str(v)) * target / source)  # the digits as printed, like the column expression
 
 
 def _pixel_edge(v) -> int:
@@ -183,7 +181,10 @@ def sample_items(row: dict, target: tuple[int, int], segmentation: bool, crops:
                 x, y = _pixel_edge(b["x"]), _pixel_edge(b["y"])
                 bw, bh = _pixel_edge(b["width"]), _pixel_edge(b["height"])
                 piece = pixels.crop(img, x, y, bw, bh)
-                items.append(dict(base, kind="crop", key=f"crops/{b['class']}/{row['sample_id']}_{b['id']}.jpg",
+                key = f"crops/{b['class']}/{row['sample_id']}_{b['id']}.jpg"
+                if not safe_key(key):
+                    raise ValueError(f"{key} would leave the output folder")
+                items.append(dict(base, kind="crop", key=key,
                                   **{"class": b["class"]}, id=b["id"], position=pos,
                                   width=bw, height=bh, n_channels=c, data=piece.tobytes()))
         items.append(dict(base, kind="sample", status="ok", boxes=len(labels),
@@ -203,32 +204,14 @@ def _item_batches(target: tuple[int, int], segmentation: bool, crops: bool):
     return run
 
 
-def rebalance_limit(spark: SparkSession) -> int:
-    """Largest total image size, in bytes, that is redistributed before pixel work."""
-    return int(spark.conf.get("spark.colonyframe.imageRebalanceBytes", str(2 * 1024 ** 3)))
+def spread(image_rows: DataFrame) -> DataFrame:
+    """Image rows over ``spark.colonyframe.imagePartitions`` tasks, if that is set.
 
-
-def image_bytes(files: DataFrame) -> int:
-    """Total size of the ``.jpg`` files, read from the listing's ``length`` column only."""
-    total = (files.select("path", "length").filter(paths.has_suffix("path", paths.IMAGE_SUFFIX))
-             .agg(F.coalesce(F.sum("length"), F.lit(0)).alias("n")).first())
-    return int(total["n"])
-
-
-def spread(image_rows: DataFrame, files: DataFrame, total: int | None = None) -> DataFrame:
-    """Image rows spread over the cluster's cores before decoding, when that is cheap.
-
-    A large collection is scanned in many splits (one file or row group each), so its image rows
-    are already spread and are never shuffled. A small listing can sit in a single row group,
-    which would leave every image to one task; when the images' total size is under
-    ``spark.colonyframe.imageRebalanceBytes`` they are hash-partitioned on path across
-    ``2 x defaultParallelism`` partitions, costing one small shuffle of encoded bytes.
+    A collection is normally scanned in many splits and needs no shuffle. A listing kept in one Parquet
+    row group is a single task otherwise.
     """
-    spark = files.sparkSession
-    if (image_bytes(files) if total is None else total) > rebalance_limit(spark):
-        return image_rows
-    n = max(2 * spark.sparkContext.defaultParallelism, 1)
-    return image_rows.repartition(n, image_rows.columns[0])
+    partitions = image_rows.sparkSession.conf.get("spark.colonyframe.imagePartitions", None)
+    return image_rows.repartition(int(partitions), image_rows.columns[0]) if partitions else image_rows
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -236,22 +219,18 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.colonyframe.annotationBroadcastBytes", str(128 * 1024 * 1024)))
 
 
-def join_images(samples: DataFrame, files: DataFrame, annotation_bytes: int,
-                image_size: int | None = None) -> DataFrame:
+def join_images(samples: DataFrame, files: DataFrame, annotation_bytes: int) -> DataFrame:
     """Samples joined to their image bytes on ``image_path`` without moving image bytes when the
     annotations are small enough to broadcast (``annotation_bytes`` is their measured total)."""
     imgs = image_files(files).select(F.col("path").alias("image_path"), "content")
     if annotation_bytes <= broadcast_limit(files.sparkSession):
-        return spread(imgs.join(F.broadcast(samples), "image_path", "inner"), files, image_size)
-    # Too large to broadcast: both sides are hash-partitioned on the key and the annotations form
-    # the per-partition hash table, so the image rows stream through without being sorted.
-    return imgs.join(samples.hint("shuffle_hash"), "image_path", "inner")
+        return spread(imgs.join(F.broadcast(samples), "image_path", "inner"))
+    return imgs.join(samples, "image_path", "inner")
 
 
 def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
                    target: tuple[int, int] = DEFAULT_SIZE, segmentation: bool = True,
-                   crops: bool = True, quality: int = DEFAULT_QUALITY,
-                   image_size: int | None = None) -> DataFrame:
+                   crops: bool = True, quality: int = DEFAULT_QUALITY) -> DataFrame:
     """Fused build: each image is decoded once, then resized, cropped and encoded.
 
     ``samples`` holds usable annotations (path, stem, sample_id, labels, text, image_path).
@@ -260,7 +239,7 @@ def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
     """
     _prepare(files.sparkSession)
     joined = join_images(samples.select("path", "stem", "sample_id", "labels", "text", "image_path"),
-                         files, annotation_bytes, image_size)
+                         files, annotation_bytes)
     px = codec.decode_image(F.col("content"))
     decoded = joined.select("path", "stem", "sample_id", "labels", "text", px.alias("_px")).select(
         "path", "stem", "sample_id", "labels", "text",

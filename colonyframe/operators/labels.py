@@ -120,7 +120,7 @@ def annotation_anomalies(files: DataFrame) -> DataFrame:
     n = F.size(labels).cast("int")
     classes = F.coalesce(F.col("classes"), F.array().cast("array<string>"))
     undeclared = F.size(F.filter(labels, lambda b: b["class"].isNull()
-                                 | ~F.array_contains(classes, b["class"]))).cast("int")
+                                 | ~F.coalesce(F.array_contains(classes, b["class"]), F.lit(False)))).cast("int")
     cn = F.col("colonies_number")
     mismatch = cn.isNull() | ((cn != n) & ~((cn == -1) & (n == 0)))
     id_mismatch = F.col("sample_id").isNull() | (F.col("sample_id").cast("string") != F.col("stem"))

@@ -46,6 +46,7 @@ def parse_annotations(files: DataFrame) -> DataFrame:
     (VARIANT, null unless parse_ok), labels_state, labels, background, classes, colonies_number,
     sample_id.
     """
+    docs.accept_repeated_keys(files.sparkSession)
     text = docs.content_text("content")
     staged = annotation_files(files).select(
         "path", "modification_time", "length",
@@ -53,14 +54,13 @@ def parse_annotations(files: DataFrame) -> DataFrame:
         paths.path_stem("path").alias("stem"),
         paths.sibling_path("path").alias("image_path"),
         docs.is_json_object_text(text).alias("_object_text"),
-        F.call_function("try_parse_json", text).alias("_parsed"),
+        docs.parse_closed(text).alias("_closed"),
         text.alias("text"),
     )
-    parse_ok = F.col("_object_text") & F.col("_parsed").isNotNull()
     staged = staged.select(
         *[c for c in staged.columns if not c.startswith("_")],
-        parse_ok.alias("parse_ok"),
-        F.when(parse_ok, F.col("_parsed")).alias("doc"))
+        F.when(F.col("_object_text"), docs.only_document(F.col("_closed"))).alias("doc"))
+    staged = staged.withColumn("parse_ok", F.col("doc").isNotNull())
     d = F.col("doc")
     return staged.select(
         "*",

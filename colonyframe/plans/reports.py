@@ -183,7 +183,7 @@ def validate_dataset(files: DataFrame, status: DataFrame | None = None) -> DataF
         return F.coalesce((b["width"] < 2) | (b["height"] < 2), F.lit(False))
 
     def undeclared(b):
-        return b["class"].isNull() | ~F.array_contains(classes, b["class"])
+        return b["class"].isNull() | ~F.coalesce(F.array_contains(classes, b["class"]), F.lit(False))
 
     def unsafe(b):
         return F.coalesce(b["class"].contains("/"), F.lit(False))
