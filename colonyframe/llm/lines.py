@@ -176,5 +176,6 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
     found = per_block(occurrences, "`group` bigint, doc_id bigint, digest bigint, start bigint, `end` bigint")
     grouped = groups.stored(found.join(near.withColumnRenamed("id", "group"), "group", "left")
                             .withColumn("group", F.coalesce("component", "group")).drop("component"))
-    copies = repeats.later_copies(grouped, repeats.first_of_repeated(grouped))
+    # stored, so that the join reads both sides from shuffles and can split a line that is very common
+    copies = repeats.later_copies(grouped, groups.stored(repeats.first_of_repeated(grouped)))
     return repeats.cut_out(docs, copies, whole_above)
