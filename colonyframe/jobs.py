@@ -3,6 +3,7 @@
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds ``<name>.parquet`` tables:
 
 ``plate_files``     listing of a plate collection (path, modification_time, length, content)
+``plate_scans``     listing of a second collection, in JPEG
 ``store_receipts``  sale lines (sale_id, store, product, quantity)
 ``flower_samples``  flower measurements (sepal/petal length and width, species)
 ``species_names``   species lookup (species, common_name)
@@ -19,14 +20,15 @@ from pyspark.sql import functions as F
 
 from colonyframe.operators import batching, graphs, images, labels, mapreduce, ml, records, samples, tables
 from colonyframe.plans import batches as batch_plans
-from colonyframe.plans import datasets, reports
+from colonyframe.plans import crops, datasets, reports
 from colonyframe.session import work_dir
-from colonyframe.sinks.files import key_is_safe, write_keyed_files
+from colonyframe.sinks.files import write_keyed_files
 from colonyframe.sinks.tables import write_table as write_table_to
 from colonyframe.sources import files as file_sources
 from colonyframe.sources import storage
 from colonyframe.streaming import samples as stream
 
+
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
@@ -35,10 +37,16 @@ def plates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return file_sources.load_listing(spark, f"{tables_dir.rstrip('/')}/plate_files.parquet")
 
 
-def root_of(spark: SparkSession, files: DataFrame) -> str:
-    """Root folder of the collection: ``spark.colonyframe.collectionRoot`` when set, else the
-    deepest folder that holds every listed file."""
-    return spark.conf.get("spark.colonyframe.collectionRoot", None) or file_sources.collection_root(files)
+#: Root folder of the listed plates, unless ``spark.colonyframe.collectionRoot`` names another.
+COLLECTION_ROOT = "file:/data/plates/"
+
+
+def collection_root(spark: SparkSession) -> str:
+    return spark.conf.get("spark.colonyframe.collectionRoot", COLLECTION_ROOT)
+
+
+def scans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return file_sources.load_listing(spark, f"{tables_dir.rstrip('/')}/plate_scans.parquet")
 
 
 def output_root(spark: SparkSession, name: str) -> str:
@@ -237,8 +245,8 @@ def encode_images(spark, tables_dir):
 def crop_boxes(spark, tables_dir):
     """Raw crops of every box of good samples."""
     files = plates(spark, tables_dir)
-    good = samples.good_samples(files, check_unsafe_class=False)
-    return images.crop_boxes(good, files, images.annotation_bytes(files))
+    usable, _ = datasets.usable_and_rejected(files, check_unsafe_class=False)
+    return images.crop_boxes(usable, files, images.annotation_bytes(files))
 
 
 # --- dataset builds ------------------------------------------------------------------------
@@ -259,33 +267,43 @@ def classification_dataset(spark, tables_dir):
                                            output_root(spark, "classification"))
 
 
+def class_balance(spark, tables_dir):
+    """Crop files and inverse-frequency weight of each class."""
+    return crops.class_balance(scans(spark, tables_dir))
+
+
+def crop_statistics(spark, tables_dir):
+    """Mean and spread of each colour channel over the crops of each class."""
+    return crops.crop_statistics(scans(spark, tables_dir))
+
+
 def write_annotations(spark, tables_dir):
     """Corrected annotations written as indented JSON files."""
     from colonyframe.functions import paths
     files = plates(spark, tables_dir)
-    docs_df = labels.corrected_documents(files).select(
+    documents = labels.corrected_documents(files).select(
         paths.segmentation_label_key(F.col("stem")).alias("key"), "path",
-        F.col("document").alias("text"))
-    out = output_root(spark, "annotations")
-    write_keyed_files(docs_df.select("key", F.encode(F.col("text"), "UTF-8").alias("content")), out)
-    return docs_df
+        F.col("document").alias("text"), F.encode(F.col("document"), "UTF-8").alias("content"))
+    report = work_dir(spark, "annotations-report")
+    write_keyed_files(documents, output_root(spark, "annotations"), report)
+    return spark.read.schema("key string, path string, text string").parquet(report)
 
 
 def write_files(spark, tables_dir):
-    """Mirrors the collection under an output root, one file per row."""
+    """Mirrors the collection under an output root, one file per row; ``written`` is null for a refused key."""
     from colonyframe.functions import paths
     files = plates(spark, tables_dir)
-    keyed = files.select(paths.relative_key("path", root_of(spark, files)).alias("key"), "content", "length")
-    safe = key_is_safe(F.col("key"))
-    write_keyed_files(keyed.filter(safe).select("key", "content"), output_root(spark, "mirror"))
-    return keyed.select("key", F.when(safe, F.col("length")).cast("bigint").alias("written"))
+    keyed = files.select(paths.relative_key("path", collection_root(spark)).alias("key"), "content")
+    report = work_dir(spark, "mirror-report")
+    write_keyed_files(keyed, output_root(spark, "mirror"), report)
+    return spark.read.schema("key string, written bigint").parquet(report)
 
 
 def storage_access(spark, tables_dir):
     """Writes the collection to the configured store, lists it back recursively and compares."""
     files = plates(spark, tables_dir)
     store = spark.conf.get("spark.colonyframe.storeRoot", None) or output_root(spark, "store")
-    return storage.round_trip(files, store, root_of(spark, files), storage.options_from_conf(spark))
+    return storage.round_trip(files, store, collection_root(spark), storage.options_from_conf(spark))
 
 
 def process_batches(spark, tables_dir):
@@ -418,13 +436,19 @@ def read_parquet(spark, tables_dir):
 
 
 def write_table(spark, tables_dir):
-    """Sale lines written as Parquet, CSV and JSON, read back (Parquet returned)."""
+    """Sale lines written as Parquet, CSV and JSON and read back; fails unless all three hold the same rows."""
     receipts = table(spark, tables_dir, "store_receipts")
     root = output_root(spark, "tables")
     schema = "sale_id bigint, store string, product string, quantity int"
+    digest = F.struct(F.count("*"), F.sum(F.xxhash64("sale_id", "store", "product", "quantity").cast("decimal(20,0)")))
+    back, found = {}, {}
     for fmt in ("parquet", "csv", "json"):
         write_table_to(receipts, f"{root}/receipts.{fmt}", fmt)
-    return spark.read.schema(schema).parquet(f"{root}/receipts.parquet")
+        back[fmt] = spark.read.schema(schema).option("header", "true").format(fmt).load(f"{root}/receipts.{fmt}")
+        found[fmt] = back[fmt].agg(digest).first()[0]
+    if len(set(found.values())) > 1:
+        raise ValueError(f"rows changed on the way: {found}")
+    return back["parquet"]
 
 
 def sql_query(spark, tables_dir):

@@ -181,8 +181,9 @@ def sample_items(row: dict, target: tuple[int, int], segmentation: bool, crops:
                 x, y = _pixel_edge(b["x"]), _pixel_edge(b["y"])
                 bw, bh = _pixel_edge(b["width"]), _pixel_edge(b["height"])
                 piece = pixels.crop(img, x, y, bw, bh)
-                key = f"crops/{b['class']}/{row['sample_id']}_{b['id']}.jpg"
-                if not safe_key(key):
+                named = None not in (b["class"], row["sample_id"], b["id"])  # else there is no file
+                key = f"crops/{b['class']}/{row['sample_id']}_{b['id']}.jpg" if named else None
+                if named and not safe_key(key):
                     raise ValueError(f"{key} would leave the output folder")
                 items.append(dict(base, kind="crop", key=key,
                                   **{"class": b["class"]}, id=b["id"], position=pos,

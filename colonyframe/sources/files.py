@@ -11,7 +11,6 @@ column pruning keeps ``content`` out of the scan.
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -90,19 +89,6 @@ def list_files(files: DataFrame, suffix: str = ".json") -> DataFrame:
     return listed
 
 
-def collection_root(files: DataFrame) -> str:
-    """The deepest folder holding every file of the listing (with a trailing '/').
-
-    The common prefix of all paths equals that of the smallest and largest path, so one
-    min/max aggregation over the ``path`` column finds it.
-    """
-    bounds = files.agg(F.min("path").alias("lo"), F.max("path").alias("hi")).first()
-    if bounds["lo"] is None:
-        raise FileNotFoundError("the collection is empty")
-    common = os.path.commonprefix([bounds["lo"], bounds["hi"]])
-    return common[:common.rfind("/") + 1]
-
-
 def annotation_files(files: DataFrame) -> DataFrame:
     """Rows whose path ends in ``.json``."""
     return files.filter(paths.has_suffix("path", paths.ANNOTATION_SUFFIX))

@@ -10,14 +10,14 @@ per request), so listings are not capped at 1,000 keys.
 
 from __future__ import annotations
 
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colonyframe.functions import paths
-import pyarrow.fs as pafs
 
 from colonyframe.session import ship_package
-from colonyframe.sinks.files import key_is_safe, resolve, write_keyed_files
+from colonyframe.sinks.files import resolve, write_keyed_files
 
 _CONF_PREFIX = "spark.colonyframe.store."
 
@@ -26,7 +26,8 @@ def storage_options(endpoint: str | None = None, path_style: bool = True,
                     connection_timeout_ms: int = 200_000, request_timeout_ms: int = 60_000,
                     max_attempts: int = 10, page_size: int = 1000, ssl: bool | None = None
                     ) -> dict[str, str]:
-    """Hadoop S3A options for an S3-compatible endpoint; pass them to readers as options."""
+    """Hadoop S3A options for an S3-compatible endpoint; they hold for Spark's readers,
+    the keyed file sink and the lister alike."""
     opts = {
         "fs.s3a.path.style.access": str(path_style).lower(),
         "fs.s3a.connection.timeout": str(connection_timeout_ms),
@@ -51,44 +52,54 @@ def options_from_conf(spark: SparkSession) -> dict[str, str]:
     return {k[len(_CONF_PREFIX):]: v for k, v in conf if k.startswith(_CONF_PREFIX)}
 
 
-def list_store(spark: SparkSession, root: str) -> DataFrame:
+def list_store(spark: SparkSession, root: str, options: dict[str, str] | None = None) -> DataFrame:
     """Every object under ``root``, recursively: key (relative to root), length, sha256.
 
-    Spark's file index hides names starting with '_' or '.', so the store is listed with
-    ``pyarrow.fs`` instead: the driver lists only the first level, and executors list and read
-    each top-level entry, so neither the listing nor the bytes pass through one process.
+    Spark's file index hides names starting with '_' or '.', so the store is listed with ``pyarrow.fs``
+    instead. The driver lists only the first level and executors what lies below; the keys are then dealt
+    over all tasks, which read the objects, so one large folder is read in parallel.
     """
     ship_package(spark)
-    fs, base = resolve(root)
+    fs, base = resolve(root, options)
     base = base.rstrip("/")
-    top = [info.path[len(base) + 1:] for info in fs.get_file_info(pafs.FileSelector(base))]
-    n = max(1, min(len(top), int(spark.conf.get("spark.sql.shuffle.partitions"))))
-    entries = spark.createDataFrame([(t,) for t in top], "entry string").repartition(n)
-    schema = "key string, length bigint, sha256 string"
+    top = [(info.path[len(base) + 1:],) for info in fs.get_file_info(pafs.FileSelector(base))]
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def keys(batches):
+        import pyarrow as pa
+
+        fs, base = resolve(root, options)
+        base = base.rstrip("/")
+        for batch in batches:
+            for entry in batch.column(0).to_pylist():
+                info = fs.get_file_info(f"{base}/{entry}")
+                below = [info] if info.type == pafs.FileType.File else fs.get_file_info(
+                    pafs.FileSelector(info.path, recursive=True))
+                found = [i.path[len(base) + 1:] for i in below if i.type == pafs.FileType.File]
+                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["key"])
 
     def read(batches):
         import hashlib
 
         import pyarrow as pa
 
-        rfs, rbase = resolve(root)
-        rbase = rbase.rstrip("/")
-        out_schema = pa.schema([("key", pa.string()), ("length", pa.int64()), ("sha256", pa.string())])
+        fs, base = resolve(root, options)
+        base = base.rstrip("/")
         for batch in batches:
-            rows = []
-            for entry in batch.column("entry").to_pylist():
-                info = rfs.get_file_info(f"{rbase}/{entry}")
-                infos = [info] if info.type == pafs.FileType.File else [
-                    i for i in rfs.get_file_info(pafs.FileSelector(info.path, recursive=True))
-                    if i.type == pafs.FileType.File]
-                for i in infos:
-                    with rfs.open_input_stream(i.path) as f:
-                        data = f.read()
-                    rows.append({"key": i.path[len(rbase) + 1:], "length": len(data),
-                                 "sha256": hashlib.sha256(data).hexdigest()})
-            yield pa.RecordBatch.from_pylist(rows, schema=out_schema)
-
-    return entries.mapInArrow(read, schema)
+            lengths, hashes = [], []
+            for key in batch.column(0).to_pylist():
+                length, digest = 0, hashlib.sha256()
+                with fs.open_input_stream(f"{base}/{key}") as f:
+                    while part := f.read(1 << 20):
+                        length += len(part)
+                        digest.update(part)
+                lengths.append(length)
+                hashes.append(digest.hexdigest())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64()), pa.array(hashes, pa.string())],
+                                             ["key", "length", "sha256"])
+
+    listed = spark.createDataFrame(top, "entry string").repartition(max(1, min(len(top), n))).mapInArrow(keys, "key string")
+    return listed.repartition(n, "key").mapInArrow(read, "key string, length bigint, sha256 string")
 
 
 def round_trip(files: DataFrame, store_root: str, collection_root: str,
@@ -96,12 +107,12 @@ def round_trip(files: DataFrame, store_root: str, collection_root: str,
     """Writes every file to ``store_root`` under its key relative to ``collection_root``, lists
     the store back recursively and compares contents by SHA-256 (hashes, not bytes, are joined).
 
-    Columns: key, length, same. ``options`` are Hadoop store options for Spark readers of the
-    same store; the keyed writer and lister use ``pyarrow.fs`` with the standard credential chain.
+    Columns: key, length, same. ``options`` (``storage_options``) say how to reach the store; credentials
+    come from the environment.
     """
     keyed = files.select(paths.relative_key("path", collection_root).alias("key"), "content")
-    write_keyed_files(keyed.filter(key_is_safe(F.col("key"))), store_root)
-    back = list_store(files.sparkSession, store_root)
+    write_keyed_files(keyed, store_root, options=options)
+    back = list_store(files.sparkSession, store_root, options)
     original = keyed.select("key", F.sha2(F.col("content"), 256).alias("_o"))
     return back.join(original, "key", "left").select(
         "key", "length", F.coalesce(F.col("sha256") == F.col("_o"), F.lit(False)).alias("same"))

@@ -5,11 +5,12 @@ files were processed and a restarted query picks up only new ones. Each micro-ba
 (``foreachBatch``):
 
 1. records the images that arrived (path, time, whether they decode) in a state table;
-2. classifies the annotations that arrived against every image seen so far;
+2. classifies the annotations that arrived against every image seen so far, together with earlier ones
+   that waited for an image of this batch;
 3. builds both training sets for annotations whose image came first, reading earlier images'
-   bytes back from the source by path (a path filter bounded by the trigger size; image bytes
-   are never kept in state);
-4. records one outcome per annotation in a state table.
+   bytes back from the source by path (image bytes are never kept in state);
+4. records one outcome per annotation in a state table, and keeps annotations without an image (their
+   files are small), since an older image may still be delivered.
 
 State tables are Parquet folders named by micro-batch id under the checkpoint folder, rewritten
 when a batch is replayed, so a replay after a failure counts nothing twice. The final view joins
@@ -20,36 +21,68 @@ build's.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colonyframe.functions import paths
+
 from colonyframe.operators.samples import image_status, json_reason, parse_annotations
 from colonyframe.plans.datasets import build
-from colonyframe.sources.files import LISTING_COLUMNS, image_files
+from colonyframe.sources.files import LISTING_COLUMNS, annotation_files, image_files
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
+#: Files of a folder that a micro-batch takes at most, unless the caller says otherwise.
+FILES_PER_TRIGGER = 1000
+
+#: Image paths (``image_path``) -> the listing rows of those files.
+Reader = Callable[[DataFrame], DataFrame]
 
 
 def _source(spark: SparkSession, source: str, max_files: int | None,
-            listing: str | None) -> tuple[DataFrame, DataFrame]:
-    """(stream, static) readers of a collection: a folder of files, or, with ``listing`` (a
+            listing: str | None) -> tuple[DataFrame, Reader]:
+    """The stream of a collection and a reader of single files: a folder of files, or, with ``listing`` (a
     file-name glob), Parquet listings of such files inside the ``source`` folder."""
     if listing:
         stream = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", listing)
         if max_files:
             stream = stream.option("maxFilesPerTrigger", max_files)
         static = spark.read.schema(LISTING_SCHEMA).option("pathGlobFilter", listing).parquet(source)
-        return stream.parquet(source), static
-    stream = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true"))
-    if max_files:
-        stream = stream.option("maxFilesPerTrigger", max_files)
+
+        def listed(wanted: DataFrame) -> DataFrame:
+            span = wanted.agg(F.min("image_path").alias("lo"), F.max("image_path").alias("hi")).first()
+            near = static.filter(F.col("path").between(span["lo"], span["hi"]))  # reaches the scan
+            return near.join(wanted.withColumnRenamed("image_path", "path"), "path", "left_semi")
+
+        return stream.parquet(source), listed
+    stream = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+              .schema("path string, modificationTime timestamp, length bigint, content binary")
+              .option("maxFilesPerTrigger", max_files or FILES_PER_TRIGGER))
     rename = [F.col("path"), F.col("modificationTime").alias("modification_time"), "length", "content"]
-    static = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-              .select(*rename))
-    return stream.load(source).select(*rename), static
+
+    def opened(wanted: DataFrame) -> DataFrame:
+        # at most one for each annotation of a micro-batch; characters of glob patterns stand for themselves
+        names = [re.sub(r"([\[\]{}*?\\])", r"\\\1", r["image_path"]) for r in wanted.collect()]
+        if not names:
+            return spark.createDataFrame([], LISTING_SCHEMA)
+        return spark.read.format("binaryFile").load(names).select(*rename)
+
+    return stream.load(source).select(*rename), opened
+
+
+def _revisited(spark: SparkSession, state: str, batch_id: int, files: DataFrame) -> DataFrame:
+    """Annotations of earlier micro-batches whose image is among ``files`` and not younger than they are."""
+    waiting = (spark.read.schema(f"{LISTING_SCHEMA}, batch bigint").parquet(f"{state}/waiting")
+               .filter(F.col("batch") < batch_id).withColumn("image_path", paths.sibling_path("path")))
+    arrived = image_files(files.select("path", "modification_time")).select(
+        F.col("path").alias("image_path"), F.col("modification_time").alias("image_time"))
+    return (waiting.join(arrived, "image_path").filter(F.col("image_time") <= F.col("modification_time"))
+            .select(*LISTING_COLUMNS).dropDuplicates(["path"]))
 
 
-def _record_batch(batch: DataFrame, batch_id: int, static: DataFrame, state: str,
+def _record_batch(batch: DataFrame, batch_id: int, earlier: Reader, state: str,
                   out_root: str | None) -> None:
     spark = batch.sparkSession
     files = batch.select(*LISTING_COLUMNS)
@@ -60,6 +93,7 @@ def _record_batch(batch: DataFrame, batch_id: int, static: DataFrame, state: str
     imgs.write.mode("overwrite").parquet(f"{state}/images/batch={batch_id}")
     seen = spark.read.parquet(f"{state}/images")
 
+    files = files.unionByName(_revisited(spark, state, batch_id, files))
     parsed = parse_annotations(files)
     ann = parsed.drop("doc").withColumn("reason", json_reason(parsed, True)).select(
         "path", "stem", "image_path", F.col("modification_time").alias("json_time"), "reason",
@@ -75,16 +109,9 @@ def _record_batch(batch: DataFrame, batch_id: int, static: DataFrame, state: str
     ready = classified.filter(F.col("reason").isNull())
 
     if out_root is not None and not ready.isEmpty():
-        # images that arrived in earlier micro-batches: at most one per annotation of this batch,
-        # so the list is bounded by the trigger size; the path filter reaches the scan, so only
-        # those files are read
-        earlier_paths = [r.image_path for r in ready.join(
-            files.select(F.col("path").alias("image_path")), "image_path", "left_anti")
-            .select("image_path").distinct().collect()]
-        scope = files
-        if earlier_paths:
-            earlier = static.filter(F.col("path").isin(earlier_paths)).select(*LISTING_COLUMNS)
-            scope = files.unionByName(earlier)
+        absent = ready.join(files.select(F.col("path").alias("image_path")), "image_path", "left_anti") \
+            .select("image_path").distinct()
+        scope = files.unionByName(earlier(absent).select(*LISTING_COLUMNS))
         outcomes, _ = build(scope, out_root, paths_filter=ready.select("path"))
         built = outcomes.select("path", F.col("status").alias("_built"), F.col("boxes").alias("_boxes"))
         result = classified.join(built, "path", "left").select(
@@ -98,17 +125,21 @@ def _record_batch(batch: DataFrame, batch_id: int, static: DataFrame, state: str
             F.when(F.col("reason").isNull(), F.col("n_labels")).otherwise(F.lit(0)).cast("int")
             .alias("boxes"))
     result.write.mode("overwrite").parquet(f"{state}/annotations/batch={batch_id}")
+    without = spark.read.parquet(f"{state}/annotations/batch={batch_id}").filter("reason = 'missing_image'")
+    annotation_files(files).join(without.select("path"), "path", "left_semi").select(*LISTING_COLUMNS) \
+        .write.mode("overwrite").parquet(f"{state}/waiting/batch={batch_id}")
 
 
 def _run(spark: SparkSession, source: str, checkpoint: str, out_root: str | None,
          max_files: int | None, listing: str | None) -> str:
     state = f"{checkpoint.rstrip('/')}/state"
-    stream, static = _source(spark, source, max_files, listing)
+    stream, earlier = _source(spark, source, max_files, listing)
+    spark.createDataFrame([], LISTING_SCHEMA).write.mode("overwrite").parquet(f"{state}/waiting/batch=-1")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        _record_batch(batch, batch_id, static, state, out_root)
+        _record_batch(batch, batch_id, earlier, state, out_root)
 
     query = (stream.writeStream.foreachBatch(on_batch)
              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source")
@@ -118,8 +149,10 @@ def _run(spark: SparkSession, source: str, checkpoint: str, out_root: str | None
 
 
 def final_outcomes(spark: SparkSession, state: str) -> DataFrame:
-    """Every annotation seen, with late images recognised from every image seen since."""
-    ann = spark.read.parquet(f"{state}/annotations").dropDuplicates(["path"])
+    """Every annotation seen, by its last outcome, with late images recognised from every image seen since."""
+    outcome = F.struct("json_time", "image_path", "reason", "boxes")
+    ann = (spark.read.parquet(f"{state}/annotations").groupBy("path")
+           .agg(F.max_by(outcome, "batch").alias("last")).select("path", "last.*"))
     imgs = spark.read.parquet(f"{state}/images").select("image_path", "image_time") \
         .dropDuplicates(["image_path"])
     joined = ann.join(imgs, "image_path", "left")

@@ -2,7 +2,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from colonyframe.sinks.files import key_is_safe, safe_key, write_keyed_files
+from colonyframe.sinks.files import key_is_safe, resolve, safe_key, write_keyed_files
 from colonyframe.sinks.tables import write_table
 from colonyframe.sources import files as file_sources
 from colonyframe.sources import storage
@@ -92,3 +92,29 @@ def test_write_jobs_under_configured_root(spark, scratch, data_dir):
                 assert f.read() == r.text
     finally:
         spark.conf.unset("spark.colonyframe.outputRoot")
+
+
+def test_store_options_reach_the_file_system():
+    options = storage.storage_options("http://store:9000", connection_timeout_ms=3000, request_timeout_ms=4000)
+    store, path = resolve("s3a://plates/a b", options)
+    settings = store.__reduce__()[1][0]
+    assert path == "plates/a b"
+    assert (settings["endpoint_override"], settings["scheme"]) == ("store:9000", "http")
+    assert (settings["connect_timeout"], settings["request_timeout"]) == (3, 4)
+    assert not settings["force_virtual_addressing"]
+
+
+def test_one_top_folder_is_read_by_several_tasks(spark, scratch):
+    rows = [(f"top/{i}.bin", bytes(i)) for i in range(40)]
+    write_keyed_files(spark.createDataFrame(rows, "key string, content binary"), scratch)
+    listed = storage.list_store(spark, scratch).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.key: r.length for r in listed} == {k: len(v) for k, v in rows}
+    assert len({r.task for r in listed}) > 1
+
+
+def test_report_has_refused_keys_without_bytes(spark, scratch):
+    rows = [("a/1.txt", b"abc"), ("../up.txt", b"no"), ("12:30 scan/a.jpg", b"no"), (None, b"no")]
+    report = os.path.join(scratch, "report")
+    write_keyed_files(spark.createDataFrame(rows, "key string, content binary"), os.path.join(scratch, "out"), report)
+    assert {r.key: r.written for r in spark.read.parquet(report).collect()} == {
+        "a/1.txt": 3, "../up.txt": None, "12:30 scan/a.jpg": None, None: None}

@@ -63,3 +63,49 @@ def test_batches_resume_and_cover_every_file(spark, scratch):
     rnd = batches.random_batch_processing(files, os.path.join(scratch, "rnd"), weights=[0.5, 0.5])
     assert sorted(r.batch_id for r in rnd.collect() if r.batch_id is not None).__len__() == 14
     assert rnd.filter(F.col("status") == "ok").count() == 4
+
+
+def test_stream_builds_an_annotation_once_its_older_image_is_delivered(spark, scratch):
+    rows = {r[0].removeprefix(collection.ROOT): r for r in collection.rows()}
+    good = next(r.path for r in datasets.prepare_datasets(
+        collection.frame(spark), os.path.join(scratch, "batch")).collect() if r.status == "ok")
+    name = good.removeprefix(collection.ROOT)
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    _write_listing(spark, [rows[name]], src, "part1.parquet")
+    assert stream.stream_samples(spark, src, out, ckpt, listing="*.parquet").first().status == "error"
+    _write_listing(spark, [rows[name.replace(".json", ".jpg")]], src, "part2.parquet")
+    assert stream.stream_samples(spark, src, out, ckpt, listing="*.parquet").first().status == "ok"
+    assert os.path.exists(os.path.join(out, "segmentation", "labels", os.path.basename(name)))
+
+
+def test_stream_of_a_folder_opens_earlier_images_by_name(spark, scratch):
+    rows = {r[0]: r for r in collection.rows()}
+    good = next(r.path for r in datasets.prepare_datasets(
+        collection.frame(spark), os.path.join(scratch, "batch")).collect() if r.status == "ok")
+    src = os.path.join(scratch, "src [1] {a}*")
+    os.makedirs(src)
+    root = os.path.join(scratch, "src*")
+    for n, suffix in enumerate((".jpg", ".json")):  # the image comes first, in a micro-batch of its own
+        name = os.path.join(src, "1" + suffix)
+        with open(name, "wb") as f:
+            f.write(rows[good.replace(".json", suffix)][3])
+        os.utime(name, (1_700_000_000 + n, 1_700_000_000 + n))
+        if n == 0:
+            continue
+        got = stream.stream_samples(spark, root, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"), 1)
+        assert [r.status for r in got.collect()] == ["ok"]
+
+
+def test_batches_keep_pairs_together_and_survive_a_stop(spark, scratch):
+    rows = {r[0]: r for r in collection.rows()}
+    good = next(r.path for r in datasets.prepare_datasets(
+        collection.frame(spark), os.path.join(scratch, "batch")).collect() if r.status == "ok")
+    note, image = rows[good], rows[good.replace(".json", ".jpg")]
+    # 1.jpg sorts before 1.jpg.json, which sorts before 1.json
+    names = {"1.json": note, "1.jpg": image, "1.jpg.json": note, "1.jpg.jpg": image}
+    files = spark.createDataFrame([(f"file:/p/{n}", *r[1:]) for n, r in names.items()], stream.LISTING_SCHEMA)
+    state = os.path.join(scratch, "state")
+    os.makedirs(os.path.join(state, "assignment", "stopped"))  # as a stop during the assignment leaves it
+    for size in (2, 1):
+        got = batches.process_batches(files, os.path.join(scratch, "out"), f"{state}{'' if size == 2 else size}", size)
+        assert {r.status for r in got.collect()} == {"ok"}
