@@ -21,6 +21,8 @@ from colonyframe.session import ship_package
 
 #: A node is judged by at least so many different pages, and goes below this share of the highest entropy.
 LEAST_PAGES, LEAST_ENTROPY = 10, 0.2
+#: Parts into which the pages of each host are dealt, so that a large site does not end in one task.
+HOST_PARTS = 64
 
 #: Elements without article text.
 UNREAD = frozenset("script style noscript template head title svg math canvas iframe object audio video "
@@ -140,7 +142,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     # entropy of the content: log(all) - sum(n log n) / all, at most log(all)
     low = (total.where((F.col("all") >= LEAST_PAGES)
                        & (F.log("all") - F.col("spread") / F.col("all") < LEAST_ENTROPY * F.log("all")))
-           .groupBy("host").agg(F.collect_set("path").alias("site")))
+           .groupBy("host").agg(F.collect_set("path").alias("site"))
+           .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("site"), b.path), F.lit(False)))
-    return read.join(low, "host", "left").select(
+    dealt = read.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_PARTS)).cast("int"))
+    return dealt.join(low, ["host", "part"], "left").select(
         "page_id", "url", F.array_join(F.transform(kept, lambda b: b.text), "\n\n").alias("text"))
