@@ -207,6 +207,15 @@ def test_page_text(spark):
     assert (found[50], found[51], found[52]) == ("", "", "loose")
 
 
+def test_page_text_of_a_large_site(spark):
+    """A made-up site dealt over many parts: each page loses the slogan once, and no row is lost or doubled."""
+    page = "<body><div class='slogan'>We love plates</div><p>Text {0}"
+    rows = [(i, "https://a.example/x", page.format(i)) for i in range(300)]
+    rows += [(7, "https://a.example/x", page.format(7)), (None, "https://a.example/x", page.format("z"))]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert sorted(r.text for r in found) == sorted(f"Text {i}" for i in [*range(300), 7, "z"])
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://A.Example.org/es/1?x", "http://notexample.org/es/1", "http://example.org", "no scheme", None,
             "http://poker-casino.test/win#a", "http://city-library.test/books"]
