@@ -3,7 +3,8 @@
 Near copies are found by a segment-partition join: a line cut into one segment more than there may be
 edits keeps at least one of them whole. Every line is indexed by its segments, and looked up by those of its
 substrings that could be a segment of a line of equal or slightly smaller length. Lines that meet in the index
-form clusters, in which a banded bit-parallel edit distance decides.
+form clusters, in which a banded bit-parallel edit distance decides. There, a line goes only if it is itself near
+one that stays; lines that many small steps lead to are different lines.
 """
 
 from __future__ import annotations
@@ -62,18 +63,19 @@ def segment_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, edits: in
     return line, words.mix(words.stretches(words.byte_values(data), a, b) + words.mix(salt.astype(np.uint64)))
 
 
-def within(a: bytes, b: bytes, edits: int) -> bool:
+def within(a: bytes, b: bytes | np.ndarray, edits: int) -> bool | np.ndarray:
     """Whether ``a`` becomes ``b`` by at most ``edits`` insertions, deletions or replacements of bytes.
 
+    ``b`` can be an array with a column for each of many lines of one length; then there is an answer for each.
     Bit d of ``reach[e]``: after some bytes of ``b``, ``a`` can be d - edits bytes ahead at e edits.
     """
     if abs(len(a) - len(b)) > edits:
-        return False
+        return False if isinstance(b, bytes) else np.zeros(b.shape[1], bool)
     full = (1 << (2 * edits + 1)) - 1
     reach = [((1 << (e + 1)) - 1) << edits & full for e in range(edits + 1)]
     for i, byte in enumerate(b):
         low = i - edits
-        same = sum(1 << d for d in range(2 * edits + 1) if 0 <= low + d < len(a) and a[low + d] == byte)
+        same = sum((a[low + d] == byte) << d for d in range(2 * edits + 1) if 0 <= low + d < len(a))
         before = 0  # the last row of edits, before and after this byte
         after = 0
         alive = 0
@@ -81,10 +83,10 @@ def within(a: bytes, b: bytes, edits: int) -> bool:
             old = reach[e]
             after = (old & same) | before | before >> 1 | after << 1 & full
             before, reach[e] = old, after
-            alive |= after
-        if not alive:
-            return False
-    return bool(reach[edits] >> (len(a) - len(b) + edits) & 1)
+            alive = alive | after
+        if not (alive if isinstance(b, bytes) else alive.any()):
+            return alive > 0
+    return (reach[edits] >> (len(a) - len(b) + edits) & 1) > 0
 
 
 def _letter_counts(lines: list[bytes]) -> np.ndarray:
@@ -93,33 +95,72 @@ def _letter_counts(lines: list[bytes]) -> np.ndarray:
     return np.column_stack([np.array(counts, np.int32), [len(x) for x in lines]])
 
 
-def _linker(edits: int) -> groups.Linker:
-    """Joins lines within ``edits``. An edit changes at most two letter counts, which rules out most pairs."""
-    def link(items: pa.Array) -> np.ndarray:
-        lines = items.to_pylist()
+def _near_leaders(edits: int) -> Callable[[pa.Table], pa.Table]:
+    """For lines within ``edits`` of a leader that stays: their ``id``, and the leader's as ``component``.
+
+    Leaders come first in the order of the lines; one stays unless it is near an earlier one that does. An edit
+    changes at most two letter counts, which rules out most pairs.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        ids, leads = table.column("id").to_numpy(), table.column("leads").to_numpy()
+        lines = table.column("item").to_pylist()
+        left = np.lexsort([table.column(c).to_numpy() for c in ("start", "digest", "doc_id")])
+        component = ids.copy()
         counts = _letter_counts(lines)
-        root, left = np.arange(len(lines)), np.arange(len(lines))
-        while len(left):
-            first, left = left[0], left[1:]
-            reached = [first]
-            while reached and len(left):
-                at = reached.pop()
-                length = np.flatnonzero(np.abs(counts[left, 64] - counts[at, 64]) <= edits)
-                close = length[np.abs(counts[left[length], :64] - counts[at, :64]).sum(axis=1) <= 2 * edits]
-                near = [k for k in close if within(lines[at], lines[left[k]], edits)]
-                root[left[near]] = first
-                reached += left[near].tolist()
-                left = np.delete(left, near)
-        return root
-    return link
+        while len(left) > 1 and leads[left[0]]:
+            at, left = left[0], left[1:]
+            length = np.flatnonzero(np.abs(counts[left, 64] - counts[at, 64]) <= edits)
+            close = length[np.abs(counts[left[length], :64] - counts[at, :64]).sum(axis=1) <= 2 * edits]
+            near = []
+            for size in np.unique(counts[left[close], 64]):
+                alike = close[counts[left[close], 64] == size]
+                if len(alike) < 8:
+                    near += [k for k in alike if within(lines[at], lines[left[k]], edits)]
+                else:
+                    data = np.frombuffer(b"".join(lines[k] for k in left[alike]), np.uint8)
+                    near += alike[within(lines[at], data.reshape(-1, size).T, edits)].tolist()
+            component[left[near]] = ids[at]
+            left = np.delete(left, near)
+        gone = component != ids
+        return pa.table({"id": ids[gone], "component": component[gone]})
+    return run
+
+
+def near_kept(members: DataFrame, edits: int = EDITS, capacity: int = _BLOCK_BYTES) -> DataFrame:
+    """``id, component`` of each line that goes: ``component`` is a line that stays, within ``edits`` of it.
+
+    ``members`` (``cluster, id, size, item, doc_id, digest, start``) are distinct lines with their first places.
+    In this order, a line stays unless it is near an earlier one that does. Clusters of more than about
+    ``capacity`` bytes take several rounds: the first lines are settled, then all others are compared with
+    those that stay, in blocks. ``members`` is read several times, so it should be stored.
+    """
+    halves = F.percentile_approx("doc_id", [0.5 ** k for k in range(40)], 100_000)
+    schema, columns = "id bigint, component bigint", ["id", "item", "doc_id", "digest", "start", "leads"]
+    found = None
+    while True:
+        sizes = groups.stored(members.groupBy("cluster").agg(F.sum("size").alias("total"), halves.alias("halves")).select(
+            "cluster", F.ceil(F.col("total") / capacity).alias("blocks"),
+            F.when(F.col("total") > capacity, F.get("halves", F.ceil(F.log2(F.col("total") / capacity)).cast("int"))).alias("last")))
+        placed = members.join(sizes, "cluster").withColumn("leads", F.col("last").isNull() | (F.col("doc_id") <= F.col("last")))
+        leaders = placed.where("leads")
+        near = groups.stored(leaders.select("cluster", *columns).groupBy("cluster").applyInArrow(_near_leaders(edits), schema))
+        found = found.union(near) if found else near
+        if sizes.where("last is not null").isEmpty():
+            return found
+        stay = (leaders.where("last is not null").join(near, "id", "left_anti")
+                .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1))))
+        others = placed.where("not leads").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
+        near = groups.stored(stay.select("cluster", "block", *columns).union(others.select("cluster", "block", *columns))
+                             .groupBy("cluster", "block").applyInArrow(_near_leaders(edits), schema))
+        found = found.union(near)
+        members = groups.stored(others.join(near, "id", "left_anti").select(members.columns))
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
                           whole_above: float = 1.0) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without later copies of lines, and ``n_cut``.
 
-    Lines are copies if chains of at most ``edits`` edits join them. The first copy, by ``doc_id`` and place,
-    stays; lines under ``shortest`` bytes always do. ``n_cut`` is the number of UTF-8 bytes removed. A
+    By ``doc_id`` and place, a line goes if an earlier one that stays is within ``edits`` of it; lines under ``shortest`` bytes always stay. ``n_cut`` is the number of UTF-8 bytes removed. A
     document that would lose more than ``whole_above`` of its bytes is a copy itself and is left whole, for
     document-level deduplication. Null and empty texts stay; rows that repeat an id and its text count as one.
     """
@@ -162,17 +203,28 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
     clusters = groups.stored(groups.components(met))
     listed = spark.sparkContext.broadcast(groups.sieve(clusters))
 
-    def lines(block: words.Block, _: pa.RecordBatch) -> dict:
-        _, start, end, value = split_lines(block, shortest)
-        value, one = np.unique(value.view(np.int64), return_index=True)
+    def lines(block: words.Block, batch: pa.RecordBatch) -> dict:
+        text, start, end, value = split_lines(block, shortest)
+        value = value.view(np.int64)
         known = groups.passes(listed.value, value)
+        text, start, end, value = text[known], start[known], end[known], value[known]
+        doc_id = batch.column(0).fill_null(-(1 << 63)).to_numpy()[text + block.row]  # null comes first
+        digest, place = batch.column(1).to_numpy()[text + block.row], start - block.offsets[text]
+        order = np.lexsort((place, digest, doc_id))
+        value, first = np.unique(value[order], return_index=True)
+        one = order[first]
         data = block.data.tobytes()
-        return {"id": value[known], "size": (end - start)[one][known],
-                "item": pa.array([data[a:b] for a, b in zip(start[one][known], end[one][known], strict=True)], pa.binary())}
-
-    members = groups.stored(per_block(lines, "id bigint, size bigint, item binary")
-                            .join(clusters.withColumnRenamed("component", "cluster"), "id").dropDuplicates(["id"]))
-    near = groups.link_clusters(members, _linker(edits), _BLOCK_BYTES)
+        return {"id": value, "size": (end - start)[one], "doc_id": doc_id[one], "digest": digest[one], "start": place[one],
+                "item": pa.array([data[a:b] for a, b in zip(start[one], end[one], strict=True)], pa.binary())}
+
+    place = F.struct("doc_id", "digest", "start")
+    members = groups.stored(
+        per_block(lines, "id bigint, size bigint, doc_id bigint, digest bigint, start bigint, item binary")
+        .join(clusters.withColumnRenamed("component", "cluster"), "id")
+        .groupBy("id").agg(F.first("cluster").alias("cluster"), F.first("size").alias("size"), F.first("item").alias("item"),
+                           F.min(place).alias("place"))
+        .select("cluster", "id", "size", "item", "place.*"))
+    near = near_kept(members, edits)
     found = per_block(occurrences, "`group` bigint, doc_id bigint, digest bigint, start bigint, `end` bigint")
     grouped = groups.stored(found.join(near.withColumnRenamed("id", "group"), "group", "left")
                             .withColumn("group", F.coalesce("component", "group")).drop("component"))

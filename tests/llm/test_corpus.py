@@ -176,6 +176,33 @@ def test_repeated_lines_and_passages(spark):
     assert {k: v for k, v in cut.items() if k != 3} == {k: v for k, v in rows if k != 3}
 
 
+def test_lines_that_differ_in_digits_stay(spark):
+    """Made-up readings: each is within two edits of the next, the first and the last are not."""
+    readings = [f"Plate reading {i:05d} was taken at noon" for i in range(0, 3000, 7)]
+    rows = [(i, f"{prose(i, 12)}\n{line}") for i, line in enumerate(readings)]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string").repartition(5)).collect()
+    stay = []
+    for line in readings:
+        if not any(lines.within(x.encode(), line.encode(), 2) for x in stay):
+            stay.append(line)
+    assert len(stay) > 5
+    assert sorted(r.text.split("\n")[1] for r in found if "\n" in r.text.strip("\n")) == stay
+
+
+def test_lines_of_a_cluster_larger_than_a_block(spark):
+    readings = [f"Plate reading {i:04d} was taken".encode() for i in range(0, 4000, 13)]
+    rows = [(1, i, len(x), bytearray(x), i, 0, 0) for i, x in enumerate(readings)]
+    members = spark.createDataFrame(
+        rows, "cluster bigint, id bigint, size bigint, item binary, doc_id bigint, digest bigint, start bigint")
+    stay = []
+    for i, line in enumerate(readings):
+        if not any(lines.within(readings[k], line, 2) for k in stay):
+            stay.append(i)
+    found = {r.id: r.component for r in lines.near_kept(members, capacity=3000).collect()}
+    assert set(range(len(readings))) - set(found) == set(stay)
+    assert all(k in stay and lines.within(readings[k], readings[i], 2) for i, k in found.items())
+
+
 def test_quality_of_unseen_texts(spark, docs):
     rows = [(i, prose(i, 50) if i % 2 else " ".join(w.upper() + "!!" for w in prose(i, 50).split()), i % 2) for i in range(120)]
     frame = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
