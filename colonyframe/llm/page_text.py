@@ -2,8 +2,9 @@
 
 Every page is read into blocks of text, each with the path of elements that leads to it. The pages of a host
 are merged into one tree by these paths. A node whose content hardly varies over many different pages
-(its entropy is low) is part of the site, not of a page, and is removed from every page of the host. What a site
-varies on each page (adverts, menus, comments) is told by the elements' names, classes and roles instead.
+(its entropy is low) is part of the site, not of a page, and is removed from every page of the host; what stands
+in an article is the page's, however often it repeats. What a site varies on each page (adverts, menus,
+comments) is told by the elements' names, classes and roles instead.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from pyspark.sql import functions as F
 from colonyframe.llm.url_filter import host_of
 from colonyframe.session import ship_package
 
-#: A node is judged by at least so many different pages, and goes below this share of the highest entropy.
-LEAST_PAGES, LEAST_ENTROPY = 10, 0.2
+#: A node is judged by at least so many different pages, and goes below this entropy. Two equally common contents
+#: have 0.69, on a site of any size.
+LEAST_PAGES, LEAST_ENTROPY = 10, 0.45
 #: Parts into which the pages of each host are dealt, so that a large site does not end in one task.
 HOST_PARTS = 64
 
@@ -105,14 +107,17 @@ class _Page(HTMLParser):
         """Marked sections other than CDATA carry no text."""
 
 
-def page_blocks(html: str) -> list[tuple[str, str]]:
-    """``(path, text)`` of the blocks of a page's articles, or of the whole page if it has none."""
+def page_blocks(html: str) -> list[tuple[str | None, str]]:
+    """``(path, text)`` of the blocks of a page's articles, or of the whole page if it has none.
+
+    Blocks of an article have no path, as they are not compared with the rest of the site.
+    """
     page = _Page()
     page.feed(html)
     page.close()
     page.close_block()
     inside = any(b[0] for b in page.blocks)
-    return [(path, text) for within, path, text in page.blocks if within or not inside]
+    return [(None if inside else path, text) for within, path, text in page.blocks if within or not inside]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,13 +140,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = (pages.select("page_id", "url", host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("page"), "html")
             .mapInArrow(_read, "page_id bigint, url string, host string, page bigint, "
                                "blocks array<struct<path: string, text: string>>"))
-    nodes = (read.select("host", "page", F.explode("blocks").alias("block"))
+    nodes = (read.select("host", "page", F.explode("blocks").alias("block")).where("block.path is not null")
              .groupBy("host", F.col("block.path").alias("path"), F.xxhash64("block.text").alias("content"))
              .agg(F.count_distinct("page").alias("n")))
     total = nodes.groupBy("host", "path").agg(F.sum("n").alias("all"), F.sum(F.col("n") * F.log("n")).alias("spread"))
-    # entropy of the content: log(all) - sum(n log n) / all, at most log(all)
-    low = (total.where((F.col("all") >= LEAST_PAGES)
-                       & (F.log("all") - F.col("spread") / F.col("all") < LEAST_ENTROPY * F.log("all")))
+    # entropy of the content: log(all) - sum(n log n) / all
+    low = (total.where((F.col("all") >= LEAST_PAGES) & (F.log("all") - F.col("spread") / F.col("all") < LEAST_ENTROPY))
            .groupBy("host").agg(F.collect_set("path").alias("site"))
            .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1)))))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("site"), b.path), F.lit(False)))
