@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from colonyframe.llm import (
     decontamination,
     fingerprints,
@@ -176,6 +177,19 @@ def test_repeated_lines_and_passages(spark):
     assert {k: v for k, v in cut.items() if k != 3} == {k: v for k, v in rows if k != 3}
 
 
+def test_pipeline_removes_shared_notices_from_short_and_copied_documents(spark):
+    """Made-up notices make up most of short documents; one document has a near-copy."""
+    notices = "\n".join(prose(200 + i, 12) for i in range(3))
+    long = prose(300, 200)
+    texts = [notices, *(f"{notices}\n{prose(i, 14)}" for i in range(1, 5)), f"{notices}\n{long}", f"{notices}\n{long} end"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
+    cut = groups.stored(corpus_pipeline.drop_repeated_lines(spark, docs, ""))
+    found = {r.doc_id: r.text for r in cut.collect()}
+    assert found == {0: notices} | {i: prose(i, 14) for i in range(1, 5)} | {5: texts[5], 6: texts[6]}
+    found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.keep_one_of_each(spark, cut, "").collect()}
+    assert found == {0: (notices, len(notices)), 5: (long, len(long))} | {i: (prose(i, 14), len(prose(i, 14))) for i in range(1, 5)}
+
+
 def test_lines_that_differ_in_digits_stay(spark):
     """Made-up readings: each is within two edits of the next, the first and the last are not."""
     readings = [f"Plate reading {i:05d} was taken at noon" for i in range(0, 3000, 7)]
