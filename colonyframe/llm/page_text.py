@@ -39,24 +39,34 @@ MARKS = frozenset("ad ads advert advertisement adverts sponsor sponsored promo b
                   "popup modal overlay newsletter subscribe signup sidebar menu nav navbar navigation breadcrumb "
                   "breadcrumbs footer masthead comment comments disqus replies share sharing social related "
                   "recommended widget search login complementary contentinfo".split())
+#: Elements that a head can hold; any other ends it.
+HEAD = frozenset("base link meta noscript script style template title".split())
 _WORDS = re.compile(r"[a-z]+")
+#: Names that tell what a page has or lacks, such as ``no-sidebar``, not what the element is.
+_STATES = re.compile(r"\b(?:no|has|with|without)[-_][\w-]+")
 
 
 class _Page(HTMLParser):
-    """Collects ``(path, text)`` of each block outside removed elements; articles apart from the rest."""
+    """Collects ``(rank, path, text)`` of each block outside removed elements.
+
+    Rank 2 is for articles, 1 for those whose own names or wrapper's would mark them as something else (replies
+    and teasers are often articles too), and 0 for the rest.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, str, str]] = []  # element, path, why its text is dropped
-        self.blocks: list[tuple[bool, str, str]] = []
+        self.blocks: list[tuple[int, str, str]] = []
         self.parts: list[str] = []
 
     def close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
             path = next((p for name, p, _ in reversed(self.open) if name not in INLINE), "")
-            inside = any(name in ("article", "main") for name, _, _ in self.open)
-            self.blocks.append((inside, path, text))
+            rank = 0
+            if any(name in ("article", "main") for name, _, _ in self.open):
+                rank = 1 if any(why == "doubtful" for _, _, why in self.open) else 2
+            self.blocks.append((rank, path, text))
         self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,15 +76,22 @@ class _Page(HTMLParser):
             self.close_block()
             if self.open and tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option"):
                 self._close_open(tag)
+        if tag == "body" or self.open and self.open[-1][0] == "head" and tag not in HEAD:
+            self.handle_endtag("head")
         if tag in EMPTY:
             return
         named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
         _, path, dropped = self.open[-1] if self.open else ("", "", "")
-        if dropped == "site" and tag in ("article", "main"):
-            dropped = ""  # a menu that was never closed does not swallow the article
+        dropped = "" if dropped == "doubtful" else dropped
         inside = any(name in ("article", "main") for name, _, _ in self.open)
-        if tag in UNREAD or MARKS.intersection(_WORDS.findall(named)):
-            dropped = dropped or "all"
+        marked = bool(MARKS.intersection(_WORDS.findall(_STATES.sub("", named))))
+        if tag in ("article", "main") and not inside and dropped != "all":
+            # a menu that was never closed does not swallow the article, nor does a wrapper by its names
+            dropped = "doubtful" if tag == "article" and (marked or dropped == "named") else ""
+        elif tag in UNREAD:
+            dropped = "all"
+        elif marked and tag not in ("html", "body", "main"):
+            dropped = "all" if dropped == "all" else "named"
         elif tag in SITE and not (tag == "header" and inside):
             dropped = dropped or "site"
         self.open.append((tag, f"{path}/{tag}.{named}" if named else f"{path}/{tag}", dropped))
@@ -100,7 +117,7 @@ class _Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not self.open or self.open[-1][2] in ("", "doubtful"):
             self.parts.append(data)
 
     def unknown_decl(self, data: str) -> None:
@@ -116,8 +133,8 @@ def page_blocks(html: str) -> list[tuple[str | None, str]]:
     page.feed(html)
     page.close()
     page.close_block()
-    inside = any(b[0] for b in page.blocks)
-    return [(None if inside else path, text) for within, path, text in page.blocks if within or not inside]
+    best = max((rank for rank, _, _ in page.blocks), default=0)
+    return [(None if best else path, text) for rank, path, text in page.blocks if rank == best]
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

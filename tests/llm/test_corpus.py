@@ -257,6 +257,29 @@ def test_page_text_of_a_large_site(spark):
     assert sorted(r.text for r in found) == sorted(f"Text {i}" for i in [*range(300), 7, "z"])
 
 
+def test_page_text_keeps_what_articles_repeat(spark):
+    """Made-up recipes, with an article element and without: their headings are the same on every page."""
+    page = "<body><div class='slogan'>We eat</div>{1}<h2>Ingredients</h2><p>Salt {0}</p><h2>Method</h2><p>Stir {0}</p>"
+    rows = [(i, f"https://{'ab'[i % 2]}.example/x", page.format(i, "<article>" if i % 2 else "")) for i in range(120)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Ingredients\n\nSalt {i}\n\nMethod\n\nStir {i}" for i in range(120)}
+
+
+def test_page_text_inside_wrappers_with_telling_names():
+    """Made-up pages, whose wrappers' names speak of what else is on the page."""
+    def text(html):
+        return [t for _, t in page_text.page_blocks(html)]
+
+    assert text("<head><title>t</title></head><body class='no-sidebar'><p>Text") == ["Text"]
+    assert text("<body class='sidebar menu'><p>Text<div class='sidebar'>Side</div>") == ["Text"]
+    assert text("<div id='content' class='has-menu'><p>Text</p></div>") == ["Text"]
+    assert text("<div class='menu page'><p>Menu</p><article><p>Text</p><div class='share'>Share</div></article></div>") == ["Text"]
+    assert text("<main class='search'><p>Text</p><div class='comments'><article>Nice</article></div></main>") == ["Text"]
+    assert text("<article class='post related'><h1>Head</h1><p>Text</p><footer>Foot</footer></article>") == ["Head", "Text"]
+    assert text("<article>Text</article><div class='comments'><article>Nice</article></div>") == ["Text"]
+    assert text("<html><head><title>t</title><body><p>Text") == text("<head><title>t</title><p>Text") == ["Text"]
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://A.Example.org/es/1?x", "http://notexample.org/es/1", "http://example.org", "no scheme", None,
             "http://poker-casino.test/win#a", "http://city-library.test/books"]
