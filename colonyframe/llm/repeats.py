@@ -21,15 +21,17 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def first_of_repeated(stretches: DataFrame) -> DataFrame:
     """``group, first`` for each group with several stretches; the first has the smallest id and start."""
-    place = F.struct(*KEY, "start")
+    place = F.struct(*KEY, "start", "end")
     return (stretches.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .where(~F.col("first").eqNullSafe(F.col("last"))).select("group", "first"))
 
 
 def later_copies(stretches: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The stretches of repeated groups other than their first."""
+    """The stretches of repeated groups other than their first, without what they have in common with it."""
+    same = F.struct(*KEY).eqNullSafe(F.struct(*(F.col(f"first.{k}") for k in KEY)))
     return (stretches.join(repeated, "group")
-            .where(~F.struct(*KEY, "start").eqNullSafe(F.col("first"))).select(*KEY, "start", "end"))
+            .select(*KEY, F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"), "end")
+            .where("start < end"))
 
 
 def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:

@@ -3,6 +3,9 @@
 From every sentence, the shortest run of sentences with enough words is hashed, once going forward and once
 going back; so every sentence of a repeated passage lies in a run that repeats too. Hashes are joined over the
 whole corpus, and what a run covers is removed wherever it is not the first of its kind.
+
+A longer passage counts even if it begins and ends inside sentences. Every window of so many words has an anchor,
+the least hash of the shorter runs in it. Only windows whose anchor occurs twice are hashed and joined as well.
 """
 
 from __future__ import annotations
@@ -18,6 +21,8 @@ from colonyframe.session import ship_package
 
 #: Words that a run of sentences has at least.
 RUN_WORDS = 30
+#: Words of a repeated passage that goes wherever it begins and ends.
+WINDOW_WORDS = 51
 _STOPS = np.isin(np.arange(256), list(b".!?"))
 
 
@@ -47,15 +52,46 @@ def sentence_runs(block: words.Block, least: int = RUN_WORDS) -> tuple[np.ndarra
     return text[pairs[:, 0]], words.stretches(split.hashes, a, b), split.start[a], split.end[b - 1]
 
 
-def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS) -> DataFrame:
+def word_windows(block: words.Block, length: int = WINDOW_WORDS) -> tuple[words.Words, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a block; text, first word and anchor of each window of ``length`` words.
+
+    Equal windows have equal anchors, and neighbouring windows mostly share theirs.
+    """
+    split = words.words(block, words.NOT_SPACE)
+    anchor = words.runs(split.hashes, (length + 1) // 2)
+    span, width = length - (length + 1) // 2 + 1, 1
+    while width < span:  # the least of ``width`` runs, then of up to twice as many
+        step = min(width, span - width)
+        anchor = np.minimum(anchor[:-step], anchor[step:])
+        width += step
+    at = np.arange(len(anchor))
+    text = np.searchsorted(split.first, at, side="right") - 1
+    inside = at + length <= split.first[text + 1]
+    return split, text[inside], at[inside], anchor[inside].view(np.int64)
+
+
+def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS, length: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without later copies of passages, and ``n_cut``.
 
-    A passage is a run of sentences with at least ``least`` words. Its first copy, by ``doc_id`` and place,
+    A passage is a run of sentences with at least ``least`` words, or any ``length`` words or more. Its first copy, by ``doc_id`` and place,
     stays. ``n_cut`` is the number of UTF-8 bytes removed. Null, empty and short texts stay as they are; a
     text that only repeats others becomes empty; rows that repeat an id and its text count as one.
     """
     spark = docs.sparkSession
     ship_package(spark)
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in words.blocks(batch.column(2)):
+                _, text, _, anchor = word_windows(block, length)
+                new = np.ones(len(anchor), bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
+                apart = length // 2 + 1  # windows so far apart have their anchors in different places
+                new[apart:] |= anchor[apart:] == anchor[:-apart]
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[new])], ["id"])
+
+    twice = repeats.keyed(docs).mapInArrow(anchors, "id bigint").groupBy("id").count().where("count > 1")
+    shared = spark.sparkContext.broadcast(groups.sieve(twice))
     schema = "`group` bigint, doc_id bigint, digest bigint, start bigint, `end` bigint"
 
     def runs(chosen=None):
@@ -63,7 +99,12 @@ def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS) -> DataFra
             for batch in batches:
                 for block in words.blocks(batch.column(2)):
                     text, value, start, end = sentence_runs(block, least)
-                    value = value.astype(np.uint64).view(np.int64)
+                    split, within, at, anchor = word_windows(block, length)
+                    known = groups.passes(shared.value, anchor)
+                    within, at = within[known], at[known]
+                    text, start, end = (np.concatenate(x) for x in (
+                        (text, within), (start, split.start[at]), (end, split.end[at + length - 1])))
+                    value = np.concatenate([value.astype(np.uint64), words.stretches(split.hashes, at, at + length)]).view(np.int64)
                     if chosen:
                         known = groups.passes(chosen.value, value)
                         text, value, start, end = text[known], value[known], start[known], end[known]

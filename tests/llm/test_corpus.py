@@ -177,6 +177,19 @@ def test_repeated_lines_and_passages(spark):
     assert {k: v for k, v in cut.items() if k != 3} == {k: v for k, v in rows if k != 3}
 
 
+def test_passages_that_begin_and_end_inside_sentences(spark):
+    def plain(seed, n):
+        return re.sub("[.,]", "", prose(seed, n))
+
+    passage = f"{plain(1, 25)}. {plain(2, 8)}. {plain(3, 25)}"
+    rows = [(1, f"{plain(4, 9)} {passage} {plain(5, 9)}."), (2, f"{plain(6, 9)} {passage} {plain(7, 9)}."), (3, "la " * 200),
+            (4, f"{plain(8, 9)} {' '.join(passage.split()[:50])} {plain(9, 9)}."), (5, None)]
+    found = {r.doc_id: r.text for r in sentences.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found[2].split() == f"{plain(6, 9)} {plain(7, 9)}.".split()
+    assert found[3].split() == ["la"] * 51
+    assert (found[1], found[4], found[5]) == (rows[0][1], rows[3][1], None)
+
+
 def test_pipeline_removes_shared_notices_from_short_and_copied_documents(spark):
     """Made-up notices make up most of short documents; one document has a near-copy."""
     notices = "\n".join(prose(200 + i, 12) for i in range(3))
