@@ -5,7 +5,8 @@ going back; so every sentence of a repeated passage lies in a run that repeats t
 whole corpus, and what a run covers is removed wherever it is not the first of its kind.
 
 A longer passage counts even if it begins and ends inside sentences. Every window of so many words has an anchor,
-the least hash of the shorter runs in it. Only windows whose anchor occurs twice are hashed and joined as well.
+the least hash of the shorter runs in it. Windows whose anchor occurs twice are hashed and joined as well, unless they
+hold a run of whole sentences, which then goes by itself. So no window is left whole in a later copy.
 """
 
 from __future__ import annotations
@@ -37,23 +38,27 @@ def sentence_runs(block: words.Block, least: int = RUN_WORDS) -> tuple[np.ndarra
     if not n:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     lines = np.concatenate([[0], np.cumsum(block.data == 10)])
-    closes = _STOPS[block.data[split.end - 1]]
-    closes[:-1] |= lines[split.start[1:]] > lines[split.end[:-1]]
-    closes[split.first[1:][split.first[1:] > split.first[:-1]] - 1] = True
-    end = np.flatnonzero(closes) + 1  # in words
-    begin = np.concatenate([[0], end[:-1]])
-    text = np.searchsorted(split.first, begin, side="right") - 1
-    each = np.arange(len(end))
-    last = np.searchsorted(end, begin + least)
-    first = np.searchsorted(begin, end - least, side="right") - 1
-    pairs = np.concatenate([np.column_stack([each, last])[last < len(end)], np.column_stack([first, each])[first >= 0]])
-    pairs = np.unique(pairs[text[pairs[:, 0]] == text[pairs[:, 1]]], axis=0)
-    a, b = begin[pairs[:, 0]], end[pairs[:, 1]]
-    return text[pairs[:, 0]], words.stretches(split.hashes, a, b), split.start[a], split.end[b - 1]
-
-
-def word_windows(block: words.Block, length: int = WINDOW_WORDS) -> tuple[words.Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a block; text, first word and anchor of each window of ``length`` words.
+    stops = _STOPS[block.data[split.end - 1]]
+    stops[split.first[1:][split.first[1:] > split.first[:-1]] - 1] = True
+    breaks = np.append(lines[split.start[1:]] > lines[split.end[:-1]], True)
+    found = []
+    for closes in (stops, stops | breaks):  # copies can have their lines broken elsewhere
+        end = np.flatnonzero(closes) + 1  # in words
+        begin = np.concatenate([[0], end[:-1]])
+        text = np.searchsorted(split.first, begin, side="right") - 1
+        each = np.arange(len(end))
+        last = np.searchsorted(end, begin + least)
+        first = np.searchsorted(begin, end - least, side="right") - 1
+        pairs = np.concatenate([np.column_stack([each, last])[last < len(end)], np.column_stack([first, each])[first >= 0]])
+        pairs = pairs[text[pairs[:, 0]] == text[pairs[:, 1]]]
+        found.append(begin[pairs[:, 0]] * (n + 1) + end[pairs[:, 1]])
+    a, b = np.divmod(np.unique(np.concatenate(found)), n + 1)
+    return np.searchsorted(split.first, a, side="right") - 1, words.stretches(split.hashes, a, b), split.start[a], split.end[b - 1]
+
+
+def word_windows(block: words.Block, length: int = WINDOW_WORDS, least: int = RUN_WORDS) -> tuple[words.Words, np.ndarray, ...]:
+    """Words of a block; text, first word and anchor of each window of ``length`` words that holds no run of
+    whole sentences with ``least`` words.
 
     Equal windows have equal anchors, and neighbouring windows mostly share theirs.
     """
@@ -67,6 +72,9 @@ def word_windows(block: words.Block, length: int = WINDOW_WORDS) -> tuple[words.
     at = np.arange(len(anchor))
     text = np.searchsorted(split.first, at, side="right") - 1
     inside = at + length <= split.first[text + 1]
+    stops = np.concatenate([[-1], np.flatnonzero(_STOPS[block.data[split.end - 1]]), [len(split.hashes)]])
+    first, last = stops[np.searchsorted(stops, at)], stops[np.searchsorted(stops, at + length) - 1]
+    inside &= last - first < least
     return split, text[inside], at[inside], anchor[inside].view(np.int64)
 
 
@@ -83,11 +91,11 @@ def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS, length: in
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words.blocks(batch.column(2)):
-                _, text, _, anchor = word_windows(block, length)
+                _, text, at, anchor = word_windows(block, length, least)
                 new = np.ones(len(anchor), bool)
                 new[1:] = (anchor[1:] != anchor[:-1]) | (text[1:] != text[:-1])
-                apart = length // 2 + 1  # windows so far apart have their anchors in different places
-                new[apart:] |= anchor[apart:] == anchor[:-apart]
+                began = at[np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+                new |= at - began > length // 2  # so far apart, equal anchors are in different places
                 yield pa.RecordBatch.from_arrays([pa.array(anchor[new])], ["id"])
 
     twice = repeats.keyed(docs).mapInArrow(anchors, "id bigint").groupBy("id").count().where("count > 1")
@@ -99,7 +107,7 @@ def remove_repeated_passages(docs: DataFrame, least: int = RUN_WORDS, length: in
             for batch in batches:
                 for block in words.blocks(batch.column(2)):
                     text, value, start, end = sentence_runs(block, least)
-                    split, within, at, anchor = word_windows(block, length)
+                    split, within, at, anchor = word_windows(block, length, least)
                     known = groups.passes(shared.value, anchor)
                     within, at = within[known], at[known]
                     text, start, end = (np.concatenate(x) for x in (
