@@ -12,6 +12,9 @@ Each module is one operation on a table of documents (``doc_id``, ``text``) or w
 ``fingerprints``     short fingerprints that show how much two texts share
 ``page_text``        extracts the main text of web pages
 ``url_filter``       judges URLs by rules and a trained model
+``search``           ranks all documents for each of many short texts
+``nearest``          exact nearest vectors by inner product
+``resampling``       draws documents that resemble a target
 
 ``jobs`` applies them to a folder of Parquet tables. Null texts count as empty everywhere.
 """

@@ -1,4 +1,4 @@
-"""Jobs over a folder of Parquet tables (``documents``, ``pages``, ``benchmark``, ``labels``).
+"""Jobs over a folder of Parquet tables (``documents``, ``pages``, ``benchmark``, ``labels``, ``embeddings``).
 
 Every job takes ``(spark, tables_dir)`` and returns one row per document, page or piece.
 """
@@ -15,9 +15,12 @@ from colonyframe.llm import (
     fingerprints,
     lines,
     near_duplicates,
+    nearest,
     packing,
     page_text,
     quality,
+    resampling,
+    search,
     sentences,
     sharding,
     url_filter,
@@ -121,3 +124,19 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page, without what belongs to the site."""
     found = page_text.extract_text(table(spark, tables_dir, "pages"))
     return found.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share the most telling words with each benchmark item, to look into a leak by hand."""
+    return search.rank_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 exact nearest neighbours of every fiftieth vector, which approximate indexes are measured against."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draws a tenth of the corpus, by how much its words resemble those of the benchmark."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
