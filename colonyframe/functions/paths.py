@@ -76,12 +76,23 @@ def relative_key(path: Column | str, root: str) -> Column:
     return F.when(p.startswith(F.lit(prefix)), p.substr(F.lit(len(prefix) + 1), F.length(p)))
 
 
+def folder_name(text: str) -> str:
+    """``text`` as the name of a folder: one or two dots alone would mean another folder, so they are escaped."""
+    return "%2E" * len(text) if text in (".", "..") else text
+
+
 def crop_key(cls: Column | str, sample_id: Column | str, box_id: Column | str) -> Column:
     """``crops/<class>/<sample_id>_<id>.jpg``; null when any part is null."""
     return F.concat(F.lit("crops/"), _col(cls), F.lit("/"), _col(sample_id).cast("string"),
                     F.lit("_"), _col(box_id).cast("string"), F.lit(".jpg"))
 
 
+def crop_file(cls: Column | str, sample_id: Column | str, box_id: Column | str) -> Column:
+    """Where the crop of ``crop_key`` is filed: the same, unless the class is no folder name (``folder_name``)."""
+    c = _col(cls)
+    return crop_key(F.when(c.isin(".", ".."), F.replace(c, F.lit("."), F.lit("%2E"))).otherwise(c), sample_id, box_id)
+
+
 def segmentation_image_key(stem: Column | str) -> Column:
     """``segmentation/images/<stem>.jpg``."""
     return F.concat(F.lit("segmentation/images/"), _col(stem), F.lit(".jpg"))

@@ -23,6 +23,7 @@ from colonyframe.plans import batches as batch_plans
 from colonyframe.plans import crops, datasets, reports
 from colonyframe.session import work_dir
 from colonyframe.sinks.files import write_keyed_files
+from colonyframe.sinks.tables import CSV_READ_OPTIONS
 from colonyframe.sinks.tables import write_table as write_table_to
 from colonyframe.sources import files as file_sources
 from colonyframe.sources import storage
@@ -246,7 +247,7 @@ def crop_boxes(spark, tables_dir):
     """Raw crops of every box of good samples."""
     files = plates(spark, tables_dir)
     usable, _ = datasets.usable_and_rejected(files, check_unsafe_class=False)
-    return images.crop_boxes(usable, files, images.annotation_bytes(files))
+    return images.crop_boxes(usable, files).drop("class")
 
 
 # --- dataset builds ------------------------------------------------------------------------
@@ -444,7 +445,8 @@ def write_table(spark, tables_dir):
     back, found = {}, {}
     for fmt in ("parquet", "csv", "json"):
         write_table_to(receipts, f"{root}/receipts.{fmt}", fmt)
-        back[fmt] = spark.read.schema(schema).option("header", "true").format(fmt).load(f"{root}/receipts.{fmt}")
+        options = CSV_READ_OPTIONS if fmt == "csv" else {}
+        back[fmt] = spark.read.schema(schema).options(**options).format(fmt).load(f"{root}/receipts.{fmt}")
         found[fmt] = back[fmt].agg(digest).first()[0]
     if len(set(found.values())) > 1:
         raise ValueError(f"rows changed on the way: {found}")

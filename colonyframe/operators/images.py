@@ -3,36 +3,42 @@
 Decoding and JPEG encoding run in the JVM (``colonyframe.codec``); resizing and cropping run in
 ``mapInArrow`` tasks with NumPy (``colonyframe.operators.pixels``). Images are processed one at a
 time inside a task and Arrow batches are kept small, so a 4000 x 4000 plate (48 MB decoded) never
-sits in memory next to thousands of others. Decoded pixels are never shuffled. Encoded image
-bytes stay where they were scanned when annotations are broadcast to the scan (their total size
-is measured first); beyond that size both sides are joined by key before decoding. A listing
-stored in few splits can be spread over more tasks first (``spread``).
+sits in memory next to thousands of others. Image bytes are never shuffled, decoded or not: the
+annotations are broadcast to the scan of the images. Their total size is measured first, and a
+collection with more than a broadcast may hold is worked through in stretches of its paths
+(``stretches``), one broadcast after the other. A listing stored in few splits can be spread over
+more tasks first (``spread``).
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from colonyframe import codec
 from colonyframe.functions import documents as docs
 from colonyframe.functions import paths
 from colonyframe.operators import pixels
-from colonyframe.session import ship_package
-from colonyframe.sinks.files import safe_key
-from colonyframe.sources.files import image_files
+from colonyframe.session import ship_package, work_dir
+from colonyframe.sources.files import annotation_files, image_files
 
 DEFAULT_SIZE = (1024, 1024)
 DEFAULT_QUALITY = 75
 # Largest Arrow batch handed to a pixel kernel; a decoded plate can be tens of megabytes.
 ARROW_BATCH_BYTES = 64 * 1024 * 1024
+# A sample with a larger crop fails: its pixels would not fit a task.
+MAX_CROP_BYTES = 512 * 1024 * 1024
+# Longest side that a JPEG file can have.
+MAX_JPEG_SIDE = 65_500
 
 
 def limit_arrow_batches(spark: SparkSession) -> None:
@@ -151,19 +157,32 @@ def _pixel_edge(v) -> int:
     return math.floor(v)
 
 
-def sample_items(row: dict, target: tuple[int, int], segmentation: bool, crops: bool) -> list[dict]:
-    """All outputs of one sample from one decoded image; a sample row last.
+def _checked_boxes(labels: list[dict], channels: int, longest: int) -> list[tuple[int, int, int, int]]:
+    """Whole pixel edges of every box; raises for one whose crop cannot be made."""
+    boxes = [tuple(_pixel_edge(b[k]) for k in ("x", "y", "width", "height")) for b in labels]
+    for b, (_, _, width, height) in zip(labels, boxes, strict=True):
+        if max(abs(width), abs(height)) > longest or max(width, 0) * max(height, 0) * channels > MAX_CROP_BYTES:
+            raise ValueError(f"the crop of label {b['id']} would be too large: {width} x {height}")
+    return boxes
 
-    On any failure only an error sample row is returned, so a failed sample writes nothing.
+
+def sample_items(row: dict, target: tuple[int, int], segmentation: bool, crops: bool,
+                 longest: int = MAX_JPEG_SIDE) -> Iterator[dict]:
+    """All outputs of one sample from one decoded image, one after the other; a sample row last.
+
+    Whatever can fail is done before the first of them. On a failure there is only an error sample row,
+    so a failed sample writes nothing. ``longest`` is the longest side that a crop may have.
     """
     base = {"path": row["path"], "stem": row["stem"], "sample_id": row["sample_id"]}
     labels = row["labels"] or []
     if row["data"] is None:
-        return [dict(base, kind="sample", status="error", error="image does not decode", boxes=0)]
+        yield dict(base, kind="sample", status="error", error="image does not decode", boxes=0)
+        return
     w, h, c = row["width"], row["height"], row["n_channels"]
+    items = []
     try:
         img = pixels.from_bytes(row["data"], w, h, c)
-        items = []
+        boxes = _checked_boxes(labels, c, longest) if crops else []
         if segmentation:
             tw, th = target
             resized = pixels.resize(img, tw, th)
@@ -176,32 +195,31 @@ def sample_items(row: dict, target: tuple[int, int], segmentation: bool, crops:
             text = docs.rewrite_document(row["text"], json.dumps(new_labels))
             items.append(dict(base, kind="labels", key=f"segmentation/labels/{row['stem']}.json",
                               data=text.encode("utf-8")))
-        if crops:
-            for pos, b in enumerate(labels, start=1):
-                x, y = _pixel_edge(b["x"]), _pixel_edge(b["y"])
-                bw, bh = _pixel_edge(b["width"]), _pixel_edge(b["height"])
-                piece = pixels.crop(img, x, y, bw, bh)
-                named = None not in (b["class"], row["sample_id"], b["id"])  # else there is no file
-                key = f"crops/{b['class']}/{row['sample_id']}_{b['id']}.jpg" if named else None
-                if named and not safe_key(key):
-                    raise ValueError(f"{key} would leave the output folder")
-                items.append(dict(base, kind="crop", key=key,
-                                  **{"class": b["class"]}, id=b["id"], position=pos,
-                                  width=bw, height=bh, n_channels=c, data=piece.tobytes()))
-        items.append(dict(base, kind="sample", status="ok", boxes=len(labels),
-                          source_width=w, source_height=h))
-        return items
     except Exception as exc:  # a bad sample becomes an error row; the job goes on
-        return [dict(base, kind="sample", status="error", error=f"{type(exc).__name__}: {exc}",
-                     boxes=0)]
-
-
-def _item_batches(target: tuple[int, int], segmentation: bool, crops: bool):
+        yield dict(base, kind="sample", status="error", error=f"{type(exc).__name__}: {exc}", boxes=0)
+        return
+    yield from items
+    for pos, (b, (x, y, bw, bh)) in enumerate(zip(labels, boxes, strict=False), start=1):
+        named = None not in (b["class"], row["sample_id"], b["id"])  # else there is no file
+        key = f"crops/{paths.folder_name(b['class'])}/{row['sample_id']}_{b['id']}.jpg" if named else None
+        yield dict(base, kind="crop", key=key, **{"class": b["class"]}, id=b["id"], position=pos, width=bw, height=bh,
+                   n_channels=c, data=pixels.crop(img, x, y, bw, bh).tobytes())
+    yield dict(base, kind="sample", status="ok", boxes=len(labels), source_width=w, source_height=h)
+
+
+def _item_batches(target: tuple[int, int], segmentation: bool, crops: bool, longest: int = MAX_JPEG_SIDE):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(sample_items(row, target, segmentation, crops),
-                                                 schema=_ITEM_ARROW)
+                items, size = [], 0
+                for item in sample_items(row, target, segmentation, crops, longest):
+                    items.append(item)
+                    size += len(item.get("data") or b"")
+                    if size >= ARROW_BATCH_BYTES:  # a plate's crops may be many times the plate
+                        yield pa.RecordBatch.from_pylist(items, schema=_ITEM_ARROW)
+                        items, size = [], 0
+                if items:
+                    yield pa.RecordBatch.from_pylist(items, schema=_ITEM_ARROW)
     return run
 
 
@@ -216,20 +234,66 @@ def spread(image_rows: DataFrame) -> DataFrame:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """Largest total annotation size, in bytes, that is broadcast to the image scan."""
+    """Largest total annotation size, in bytes, that is broadcast to the image scan at a time."""
     return int(spark.conf.get("spark.colonyframe.annotationBroadcastBytes", str(128 * 1024 * 1024)))
 
 
-def join_images(samples: DataFrame, files: DataFrame, annotation_bytes: int) -> DataFrame:
-    """Samples joined to their image bytes on ``image_path`` without moving image bytes when the
-    annotations are small enough to broadcast (``annotation_bytes`` is their measured total)."""
+class Stretch(NamedTuple):
+    """The samples whose image path lies from ``first`` to ``last``, and the highest path of their annotations."""
+
+    first: str
+    last: str
+    end: str
+
+    def samples(self, rows: DataFrame) -> DataFrame:
+        """Annotations (``path``, ``image_path``) of this stretch; the first condition prunes their scan."""
+        return rows.filter(F.col("path").between(self.first, self.end) & F.col("image_path").between(self.first, self.last))
+
+    def images(self, files: DataFrame) -> DataFrame:
+        return files.filter(F.col("path").between(self.first, self.last))
+
+
+def stretches(files: DataFrame) -> list[Stretch | None]:
+    """The collection in stretches whose annotations fit a broadcast, or one ``None`` if all of them do.
+
+    A single annotation above the limit has a stretch to itself. Reads only names and lengths. The number of
+    stretches grows with the collection, at one for every ``broadcast_limit`` bytes of annotations.
+    """
+    limit = broadcast_limit(files.sparkSession)
+    if annotation_bytes(files) <= limit:
+        return [None]
+    image = paths.sibling_path("path")
+    sized = (annotation_files(files.select("path", "length")).groupBy(image.alias("image"))
+             .agg(F.sum("length").alias("size"), F.max("path").alias("path")))
+    within = Window.partitionBy("part").orderBy("image").rowsBetween(Window.unboundedPreceding, -1)
+    cut = (sized.repartitionByRange("image").withColumn("part", F.spark_partition_id())
+           .withColumn("piece", F.floor(F.coalesce(F.sum("size").over(within), F.lit(0)) / limit)))
+    bounds = cut.groupBy("part", "piece").agg(F.min("image"), F.max("image"), F.max("path"))
+    return sorted(Stretch(*row[2:]) for row in bounds.collect())
+
+
+def by_stretch(files: DataFrame, compute: Callable[[Stretch | None], DataFrame]) -> DataFrame:
+    """``compute`` for every stretch. Unless there is only one, each result is stored in the shared working
+    folder before the next begins, so that one broadcast is held at a time."""
+    found = stretches(files)
+    if len(found) == 1:
+        return compute(found[0])
+    folder = work_dir(files.sparkSession, "stretches")
+    for i, stretch in enumerate(found):
+        result = compute(stretch)
+        result.write.parquet(f"{folder}/stretch={i}")
+    return files.sparkSession.read.schema(result.schema).parquet(folder).select(result.columns)
+
+
+def join_images(samples: DataFrame, files: DataFrame, stretch: Stretch | None = None) -> DataFrame:
+    """Samples of a stretch joined to their image bytes on ``image_path``; the images stay where they are."""
+    if stretch:
+        samples, files = stretch.samples(samples), stretch.images(files)
     imgs = image_files(files).select(F.col("path").alias("image_path"), "content")
-    if annotation_bytes <= broadcast_limit(files.sparkSession):
-        return spread(imgs.join(F.broadcast(samples), "image_path", "inner"))
-    return imgs.join(samples, "image_path", "inner")
+    return spread(imgs.join(F.broadcast(samples), "image_path", "inner"))
 
 
-def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
+def render_samples(samples: DataFrame, files: DataFrame, stretch: Stretch | None = None,
                    target: tuple[int, int] = DEFAULT_SIZE, segmentation: bool = True,
                    crops: bool = True, quality: int = DEFAULT_QUALITY) -> DataFrame:
     """Fused build: each image is decoded once, then resized, cropped and encoded.
@@ -239,14 +303,7 @@ def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
     label documents, null for sample rows.
     """
     _prepare(files.sparkSession)
-    joined = join_images(samples.select("path", "stem", "sample_id", "labels", "text", "image_path"),
-                         files, annotation_bytes)
-    px = codec.decode_image(F.col("content"))
-    decoded = joined.select("path", "stem", "sample_id", "labels", "text", px.alias("_px")).select(
-        "path", "stem", "sample_id", "labels", "text",
-        F.col("_px.width").alias("width"), F.col("_px.height").alias("height"),
-        F.col("_px.n_channels").alias("n_channels"), F.col("_px.data").alias("data"))
-    items = decoded.mapInArrow(_item_batches(target, segmentation, crops), ITEM_SCHEMA)
+    items = _decoded_samples(samples, files, stretch).mapInArrow(_item_batches(target, segmentation, crops), ITEM_SCHEMA)
     jpeg = codec.encode_jpeg(F.col("width"), F.col("height"), F.col("n_channels"), F.col("data"),
                              quality)
     content = (F.when(F.col("kind").isin("image", "crop"), jpeg)
@@ -254,20 +311,29 @@ def render_samples(samples: DataFrame, files: DataFrame, annotation_bytes: int,
     return items.withColumn("content", content).drop("data")
 
 
-def crop_boxes(samples: DataFrame, files: DataFrame, annotation_bytes: int) -> DataFrame:
-    """Raw crops of every box of the given samples: path, position, id, width, height,
-    n_channels, data (BGR rows; black outside the image)."""
+def _decoded_samples(samples: DataFrame, files: DataFrame, stretch: Stretch | None) -> DataFrame:
+    columns = ["path", "stem", "sample_id", "labels", "text"]
+    joined = join_images(samples.select(*columns, "image_path"), files, stretch)
+    return joined.select(*columns, codec.decode_image(F.col("content")).alias("_px")).select(
+        *columns, "_px.width", "_px.height", "_px.n_channels", "_px.data")
+
+
+def crop_boxes(samples: DataFrame, files: DataFrame) -> DataFrame:
+    """Raw crops of every box of the given samples: path, position, id, class, width, height,
+    n_channels, data (BGR rows; black outside the image).
+
+    A class may hold any text, since no files are written. A sample with a crop of over ``MAX_CROP_BYTES``
+    has none.
+    """
     _prepare(files.sparkSession)
-    joined = join_images(samples.select("path", "stem", "sample_id", "labels", "text", "image_path"),
-                         files, annotation_bytes)
-    px = codec.decode_image(F.col("content"))
-    decoded = joined.select("path", "stem", "sample_id", "labels", "text", px.alias("_px")).select(
-        "path", "stem", "sample_id", "labels", "text",
-        F.col("_px.width").alias("width"), F.col("_px.height").alias("height"),
-        F.col("_px.n_channels").alias("n_channels"), F.col("_px.data").alias("data"))
-    items = decoded.mapInArrow(_item_batches(DEFAULT_SIZE, False, True), ITEM_SCHEMA)
-    return items.filter(F.col("kind") == "crop").select(
-        "path", "position", "id", "width", "height", "n_channels", "data")
+
+    def crops(stretch: Stretch | None) -> DataFrame:
+        items = _decoded_samples(samples, files, stretch).mapInArrow(
+            _item_batches(DEFAULT_SIZE, False, True, longest=2 ** 31 - 1), ITEM_SCHEMA)
+        return items.filter(F.col("kind") == "crop").select(
+            "path", "position", "id", "class", "width", "height", "n_channels", "data")
+
+    return by_stretch(files, crops)
 
 
 def annotation_bytes(files: DataFrame) -> int:

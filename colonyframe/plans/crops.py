@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from colonyframe.session import ship_package
 
 #: Channels in the order of decoded pixels.
 _CHANNELS = ("blue", "green", "red")
+_SUM_TYPE = pa.decimal128(28)
 _SUMS = ("pixels", *(f"{c}_{kind}" for kind in ("sum", "squares") for c in _CHANNELS))
 
 
@@ -52,28 +54,31 @@ def _crop_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = []
             for label in row["labels"] or []:
                 box = [round(label[k]) for k in ("x", "y", "width", "height")]
-                if 0 < min(box[2:]) and max(box[2:]) < 1 << 31:
-                    found.append((label["class"], *box_sums(image, *box)))
+                if 0 < min(box[2:]):
+                    found.append((label["class"], *map(Decimal, box_sums(image, *box))))
             columns = zip(*found, strict=True) if found else [[]] * (len(_SUMS) + 1)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(columns)], ["class", *_SUMS])
+                [pa.array(c, _SUM_TYPE if i else pa.string()) for i, c in enumerate(columns)], ["class", *_SUMS])
 
 
 def crop_statistics(files: DataFrame) -> DataFrame:
     """``class, pixels`` and mean and standard deviation of red, green and blue over all crops of each class.
 
     Boxes are rounded to whole pixels; what lies outside the image is black and counts. Boxes without pixels
-    or with a side of 2^31 or more give nothing.
+    give nothing.
     """
     ship_package(files.sparkSession)
     codec.register(files.sparkSession)
     usable, _ = usable_and_rejected(files, check_unsafe_class=True)
-    joined = images.join_images(usable.select("labels", "image_path"), files, images.annotation_bytes(files))
-    decoded = joined.select("labels", codec.decode_image(F.col("content")).alias("image")).select(
-        "labels", "image.width", "image.height", "image.n_channels", "image.data")
-    sums = decoded.mapInArrow(_crop_sums, ", ".join(["class string", *(f"{c} bigint" for c in _SUMS)]))
-    total = sums.where("class is not null").groupBy("class").agg(
-        *(F.sum(F.col(c).cast("decimal(20,0)")).alias(c) for c in _SUMS))
+
+    def sums(stretch: images.Stretch | None) -> DataFrame:
+        joined = images.join_images(usable.select("path", "labels", "image_path"), files, stretch)
+        decoded = joined.select("labels", codec.decode_image(F.col("content")).alias("image")).select(
+            "labels", "image.width", "image.height", "image.n_channels", "image.data")
+        found = decoded.mapInArrow(_crop_sums, ", ".join(["class string", *(f"{c} decimal(28,0)" for c in _SUMS)]))
+        return found.where("class is not null").groupBy("class").agg(*(F.sum(c).alias(c) for c in _SUMS))
+
+    total = images.by_stretch(files, sums).groupBy("class").agg(*(F.sum(c).alias(c) for c in _SUMS))
     n = F.col("pixels")
 
     def spread(channel: str):  # from whole numbers, so that flat colours give 0

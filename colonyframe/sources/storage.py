@@ -10,13 +10,17 @@ per request), so listings are not capped at 1,000 keys.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from colonyframe.functions import paths
-
-from colonyframe.session import ship_package
+from colonyframe.session import checkpoint_dir, ship_package
 from colonyframe.sinks.files import resolve, write_keyed_files
 
 _CONF_PREFIX = "spark.colonyframe.store."
@@ -52,44 +56,58 @@ def options_from_conf(spark: SparkSession) -> dict[str, str]:
     return {k[len(_CONF_PREFIX):]: v for k, v in conf if k.startswith(_CONF_PREFIX)}
 
 
-def list_store(spark: SparkSession, root: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Every object under ``root``, recursively: key (relative to root), length, sha256.
+def list_keys(spark: SparkSession, root: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``key`` of every file under ``root``, relative to it; no rows if ``root`` does not exist.
 
-    Spark's file index hides names starting with '_' or '.', so the store is listed with ``pyarrow.fs``
-    instead. The driver lists only the first level and executors what lies below; the keys are then dealt
-    over all tasks, which read the objects, so one large folder is read in parallel.
+    Spark's file index hides names starting with '_' or '.', so folders are listed with ``pyarrow.fs``: level
+    by level, the folders of each dealt over the executors. The driver never holds their contents.
     """
     ship_package(spark)
-    fs, base = resolve(root, options)
-    base = base.rstrip("/")
-    top = [(info.path[len(base) + 1:],) for info in fs.get_file_info(pafs.FileSelector(base))]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def keys(batches):
-        import pyarrow as pa
+    checkpoint_dir(spark)
 
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve(root, options)
         base = base.rstrip("/")
         for batch in batches:
-            for entry in batch.column(0).to_pylist():
-                info = fs.get_file_info(f"{base}/{entry}")
-                below = [info] if info.type == pafs.FileType.File else fs.get_file_info(
-                    pafs.FileSelector(info.path, recursive=True))
-                found = [i.path[len(base) + 1:] for i in below if i.type == pafs.FileType.File]
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.string())], ["key"])
+            for folder in batch.column(0).to_pylist():
+                infos = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/"), allow_not_found=True))
+                yield pa.RecordBatch.from_arrays([pa.array([i.path[len(base) + 1:] for i in infos], pa.string()),
+                                                  pa.array([i.type == pafs.FileType.Directory for i in infos], pa.bool_())],
+                                                 ["key", "is_folder"])
+
+    level, found = spark.createDataFrame([("",)], "key string"), []
+    while not found or not level.isEmpty():
+        listed = level.mapInArrow(entries, "key string, is_folder boolean").checkpoint()
+        found.append(listed.where("not is_folder").select("key"))
+        level = listed.where("is_folder").select("key").repartition("key")
+    return reduce(DataFrame.union, found)
+
+
+def read_store(spark: SparkSession, root: str, options: dict[str, str] | None = None) -> DataFrame:
+    """``key, length, content`` of every file under ``root``, hidden ones included. One large folder is read
+    by many tasks, each holding a file at a time."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fs, base = resolve(root, options)
+        for batch in batches:
+            for key in batch.column(0).to_pylist():
+                with fs.open_input_stream(f"{base.rstrip('/')}/{key}") as f:
+                    content = f.read()
+                yield pa.RecordBatch.from_pydict({"key": [key], "length": [len(content)], "content": [content]})
 
-    def read(batches):
-        import hashlib
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return list_keys(spark, root, options).repartition(n, "key").mapInArrow(read, "key string, length bigint, content binary")
 
-        import pyarrow as pa
 
+def list_store(spark: SparkSession, root: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Every object under ``root``, recursively: key (relative to root), length, sha256. Objects are hashed
+    piece by piece, so they may be of any size."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = resolve(root, options)
-        base = base.rstrip("/")
         for batch in batches:
             lengths, hashes = [], []
             for key in batch.column(0).to_pylist():
                 length, digest = 0, hashlib.sha256()
-                with fs.open_input_stream(f"{base}/{key}") as f:
+                with fs.open_input_stream(f"{base.rstrip('/')}/{key}") as f:
                     while part := f.read(1 << 20):
                         length += len(part)
                         digest.update(part)
@@ -98,8 +116,8 @@ def list_store(spark: SparkSession, root: str, options: dict[str, str] | None =
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lengths, pa.int64()), pa.array(hashes, pa.string())],
                                              ["key", "length", "sha256"])
 
-    listed = spark.createDataFrame(top, "entry string").repartition(max(1, min(len(top), n))).mapInArrow(keys, "key string")
-    return listed.repartition(n, "key").mapInArrow(read, "key string, length bigint, sha256 string")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return list_keys(spark, root, options).repartition(n, "key").mapInArrow(read, "key string, length bigint, sha256 string")
 
 
 def round_trip(files: DataFrame, store_root: str, collection_root: str,

@@ -2,6 +2,7 @@ import collections
 import random
 
 import numpy as np
+from pyspark.ml import PipelineModel
 
 from colonyframe.operators import graphs, ml
 
@@ -92,3 +93,21 @@ def test_random_forest_beats_majority_and_is_repeatable(spark):
     assert a == b
     assert {k: v[0] for k, v in a.items()} == {"setosa": 60, "versicolor": 60, "virginica": 60}
     assert sum(v[1] for v in a.values()) / 180 >= 1 / 3
+
+
+def test_models_are_saved_loaded_and_applied_to_other_rows(spark, scratch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(300, 3))
+    rows = [(*map(float, r), float(2 * r[0] - r[1] + 4), "high" if r[0] > r[2] else "low") for r in x]
+    df = spark.createDataFrame([*rows, (None, 1.0, 1.0, 1.0, "low"), (1.0, 1.0, 1.0, None, None)],
+                               "a double, b double, c double, y double, kind string")
+    new = spark.createDataFrame([(3.0, 1.0, -3.0, "x"), (-3.0, 0.0, 3.0, "y"), (None, 0.0, 0.0, "z")],
+                                "a double, b double, c double, name string")
+    ml.linear_model(df, ["a", "b"], "y").write().save(f"{scratch}/line")
+    scored = PipelineModel.load(f"{scratch}/line").transform(new)
+    assert scored.columns == [*new.columns, "prediction"]
+    assert {r.name: round(r.prediction, 6) for r in scored.collect()} == {"x": 9.0, "y": -2.0}
+    ml.forest_model(df, ["a", "b", "c"], "kind").write().save(f"{scratch}/forest")
+    scored = PipelineModel.load(f"{scratch}/forest").transform(new)
+    assert scored.columns == [*new.columns, "prediction"]
+    assert {r.name: r.prediction for r in scored.collect()} == {"x": "high", "y": "low"}

@@ -40,7 +40,7 @@ def test_crop_boxes_cut_from_original(spark):
     files = collection.frame(spark)
     good = samples.good_samples(files)
     crops = {(r.path.rsplit("/", 1)[1], r.position): r for r in
-             images.crop_boxes(good, files, images.annotation_bytes(files)).collect()}
+             images.crop_boxes(good, files).collect()}
     first = crops[("1.json", 1)]
     assert (first.width, first.height, first.n_channels) == (8, 8, 3)
     arr = pixels.from_bytes(first.data, 8, 8, 3)
@@ -77,7 +77,7 @@ def test_one_crop_per_box_with_the_box_size(spark):
                 (col.ROOT + "p/1.json", col.T0, 0, col.doc(1, labels_))]
         files = spark.createDataFrame(rows, col.SCHEMA)
         good = samples.good_samples(files)
-        crops = images.crop_boxes(good, files, images.annotation_bytes(files)).collect()
+        crops = images.crop_boxes(good, files).collect()
         assert sorted((r.position, r.width, r.height) for r in crops) == \
             [(i + 1, w, h) for i, (_, _, w, h) in enumerate(boxes)]
         assert all(len(r.data) == r.width * r.height * 3 for r in crops)

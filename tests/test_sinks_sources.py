@@ -3,7 +3,7 @@ import os
 from pyspark.sql import functions as F
 
 from colonyframe.sinks.files import key_is_safe, resolve, safe_key, write_keyed_files
-from colonyframe.sinks.tables import write_table
+from colonyframe.sinks.tables import CSV_READ_OPTIONS, write_table
 from colonyframe.sources import files as file_sources
 from colonyframe.sources import storage
 from colonyframe.sources.tables import read_csv, read_parquet
@@ -11,15 +11,15 @@ from colonyframe.sources.tables import read_csv, read_parquet
 
 def test_keyed_files_refuse_escapes_and_overwrite(spark, scratch):
     rows = [("a/b c/x.jpg", b"1"), ("empty.bin", b""), ("../up.txt", b"no"), ("/abs.txt", b"no"),
-            ("a/../b.txt", b"no"), ("ok.txt", b"first")]
+            ("a/../b.txt", b"no"), ("ok.txt", b"first"), ("12:30/a.jpg", b"2"), ("a//b.jpg", b"3"), ("a/", b"no")]
     df = spark.createDataFrame(rows, "key string, content binary")
     flags = {r.key: r.s for r in df.select("key", key_is_safe(F.col("key")).alias("s")).collect()}
     assert flags == {k: safe_key(k) for k, _ in rows}
-    assert [k for k, v in flags.items() if v] == ["a/b c/x.jpg", "empty.bin", "ok.txt"]
+    assert [k for k, v in flags.items() if v] == ["a/b c/x.jpg", "empty.bin", "ok.txt", "12:30/a.jpg", "a//b.jpg"]
     write_keyed_files(df, scratch)
     write_keyed_files(spark.createDataFrame([("ok.txt", b"second")], "key string, content binary"), scratch)
     found = sorted(os.path.relpath(os.path.join(d, n), scratch) for d, _, ns in os.walk(scratch) for n in ns)
-    assert found == ["a/b c/x.jpg", "empty.bin", "ok.txt"]
+    assert found == ["12:30/a.jpg", "a/b c/x.jpg", "a/b.jpg", "empty.bin", "ok.txt"]
     assert open(os.path.join(scratch, "ok.txt"), "rb").read() == b"second"
     assert os.path.getsize(os.path.join(scratch, "empty.bin")) == 0
     assert not os.path.exists(os.path.join(os.path.dirname(scratch), "up.txt"))
@@ -41,8 +41,9 @@ def test_scan_and_list(spark, scratch):
 
 
 def test_table_round_trips_keep_nulls_and_spaces(spark, scratch):
-    # made-up sale lines with nulls and surrounding spaces
-    rows = [(1, " Molinos 3", "kiwi ", 2), (2, "Centro", None, None), (2, "Centro", None, None)]
+    # made-up sale lines with nulls, surrounding spaces, quotes and line breaks
+    rows = [(1, " Molinos 3", "kiwi ", 2), (2, "Centro", None, None), (2, "Centro", None, None),
+            (3, 'two\nlines\r\n, "quoted"\\', 'a\\"', 1), (4, "", "\n", 0)]
     schema = "sale_id bigint, store string, product string, quantity int"
     df = spark.createDataFrame(rows, schema)
     for fmt in ("parquet", "csv", "json"):
@@ -51,10 +52,9 @@ def test_table_round_trips_keep_nulls_and_spaces(spark, scratch):
         write_table(df, target, fmt)
         back = spark.read.schema(schema).format(fmt).option("header", "true").load(target)
         if fmt == "csv":
-            back = spark.read.schema(schema).option("header", "true").option("ignoreLeadingWhiteSpace", "false") \
-                .option("ignoreTrailingWhiteSpace", "false").csv(target)
+            back = spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(target)
         assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
-    assert read_parquet(spark, os.path.join(scratch, "parquet")).count() == 3
+    assert read_parquet(spark, os.path.join(scratch, "parquet")).count() == len(rows)
 
 
 def test_csv_reader_infers_types(spark, scratch):
@@ -113,8 +113,8 @@ def test_one_top_folder_is_read_by_several_tasks(spark, scratch):
 
 
 def test_report_has_refused_keys_without_bytes(spark, scratch):
-    rows = [("a/1.txt", b"abc"), ("../up.txt", b"no"), ("12:30 scan/a.jpg", b"no"), (None, b"no")]
+    rows = [("a/1.txt", b"abc"), ("../up.txt", b"no"), ("12:30 scan/a.jpg", b"it"), (None, b"no")]
     report = os.path.join(scratch, "report")
     write_keyed_files(spark.createDataFrame(rows, "key string, content binary"), os.path.join(scratch, "out"), report)
     assert {r.key: r.written for r in spark.read.parquet(report).collect()} == {
-        "a/1.txt": 3, "../up.txt": None, "12:30 scan/a.jpg": None, None: None}
+        "a/1.txt": 3, "../up.txt": None, "12:30 scan/a.jpg": 2, None: None}
