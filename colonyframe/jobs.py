@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from colonyframe.operators import batching, graphs, images, labels, mapreduce, ml, records, samples, tables
 from colonyframe.plans import batches as batch_plans
-from colonyframe.plans import crops, datasets, reports
+from colonyframe.plans import crops, datasets, recognition, reports
 from colonyframe.session import work_dir
 from colonyframe.sinks.files import write_keyed_files
 from colonyframe.sinks.tables import CSV_READ_OPTIONS
@@ -278,6 +278,11 @@ def crop_statistics(spark, tables_dir):
     return crops.crop_statistics(scans(spark, tables_dir))
 
 
+def recognise_colonies(spark, tables_dir):
+    """How well each class is recognised on plates that the model has not seen."""
+    return recognition.recognise_colonies(scans(spark, tables_dir))
+
+
 def write_annotations(spark, tables_dir):
     """Corrected annotations written as indented JSON files."""
     from colonyframe.functions import paths
