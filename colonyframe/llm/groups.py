@@ -8,6 +8,7 @@ outside the cluster's largest group is compared with every block.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable
 
 import numpy as np
@@ -16,11 +17,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colonyframe.session import ship_package, work_dir
+from colonyframe.sinks.files import resolve
 
 #: The items of a block -> for each item the index of one item of its group, itself if alone.
 Linker = Callable[[pa.Array], np.ndarray]
 
 
+#: The folders that ``stored`` has made in this process.
+_folders: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """``rows`` written to the shared checkpoint folder and read back.
 
@@ -29,30 +35,45 @@ def stored(rows: DataFrame) -> DataFrame:
     """
     path = work_dir(rows.sparkSession, "stored")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables of ``stored`` once nothing that is still to be computed reads them."""
+    for table in tables:
+        fs, path = resolve(_folders.pop(table))
+        fs.delete_dir(path)
 
 
 def components(edges: DataFrame) -> DataFrame:
-    """``id, component`` (the smallest id reachable) for every id in ``edges`` (``a``, ``b``).
+    """``id, component`` (the smallest id reachable) for every id in ``edges`` (``a``, ``b``), stored.
 
     Every round hangs each id's larger neighbours, then its smaller ones, on the smallest of all. Paths
-    shorten by half a round or better, and edges never multiply. Edges with a null are ignored.
+    shorten by half a round or better, and edges never multiply. Edges with a null are ignored. The smallest
+    neighbours are stored before each join, so that both sides are read from storage or shuffles and one id
+    with very many neighbours can be split.
     """
     now = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
                  .distinct())
     mark = None
     while True:
         both = now.select(F.col("low").alias("x"), F.col("high").alias("y")).union(now.select("high", "low"))
-        least = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("root"))
-        hung = both.where("y > x").join(least, "x").select(F.col("y").alias("high"), F.col("root").alias("low"))
-        least = hung.groupBy("high").agg(F.min("low").alias("root"))
+        roots = stored(both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("root")))
+        hung = both.where("y > x").join(roots, "x").select(F.col("y").alias("high"), F.col("root").alias("low"))
+        least = stored(hung.groupBy("high").agg(F.min("low").alias("root")))
         after = stored(hung.join(least, "high").where("low > root").select("low", "root")
                        .union(least.select("high", "root")).toDF("high", "low"))
-        seen = after.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
+        discard(now, roots, least)
+        now = after
+        seen = now.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first()
         if seen == mark:
             break
-        now, mark = after, seen
-    return _of_stars(now.select(F.col("high").alias("a"), F.col("low").alias("b")))
+        mark = seen
+    found = stored(_of_stars(now.select(F.col("high").alias("a"), F.col("low").alias("b"))))
+    discard(now)
+    return found
 
 
 def _of_stars(edges: DataFrame) -> DataFrame:
@@ -75,7 +96,7 @@ def _links(members: DataFrame, link: Linker, *block: str) -> DataFrame:
 
 
 def link_clusters(members: DataFrame, link: Linker, capacity: int) -> DataFrame:
-    """``id, component`` of all items with a link. ``members``: ``cluster, id, size, item``.
+    """``id, component`` of all items with a link, stored. ``members``: ``cluster, id, size, item``.
 
     Blocks hold about ``capacity`` in the unit of ``size``. ``members`` is read several times, so it
     should be stored.
@@ -90,10 +111,13 @@ def link_clusters(members: DataFrame, link: Linker, capacity: int) -> DataFrame:
 
     edges = stored(_links(dealt(members, 0), link, "cluster", "block"))
     large = members.where("blocks > 1")
-    if large.isEmpty():
-        return _of_stars(edges)  # every cluster was compared as a whole
-    edges = stored(edges.union(_links(dealt(large, 1), link, "cluster", "block")))
-    joined = large.join(components(edges), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    if large.isEmpty():  # every cluster was compared as a whole
+        found = stored(_of_stars(edges))
+        discard(edges)
+        return found
+    more = stored(_links(dealt(large, 1), link, "cluster", "block"))
+    near = components(edges.union(more))
+    joined = large.join(near, "id", "left").withColumn("component", F.coalesce("component", "id"))
     main = (joined.groupBy("cluster", "component").count()
             .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main")))
     rest = joined.join(main, "cluster").where("component <> main").select(members.columns)
@@ -104,7 +128,9 @@ def link_clusters(members: DataFrame, link: Linker, capacity: int) -> DataFrame:
                .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
     columns = ["cluster", "block", "part", "id", "item"]
     pairs = rest.select(columns).union(against.select(columns)).dropDuplicates(["cluster", "block", "part", "id"])
-    return components(edges.union(_links(pairs, link, "cluster", "block", "part")))
+    found = components(edges.union(more).union(_links(pairs, link, "cluster", "block", "part")))
+    discard(edges, more, near)
+    return found
 
 
 #: Bits of a sieve (4 MB); a fixed size, whatever the number of ids.

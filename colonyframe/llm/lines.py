@@ -157,16 +157,22 @@ def near_kept(members: DataFrame, edits: int = EDITS, capacity: int = _BLOCK_BYT
 
 
 def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
-                          whole_above: float = 1.0) -> DataFrame:
+                          together: str | None = None) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any others) without later copies of lines, and ``n_cut``.
 
-    By ``doc_id`` and place, a line goes if an earlier one that stays is within ``edits`` of it; lines under ``shortest`` bytes always stay. ``n_cut`` is the number of UTF-8 bytes removed. A
-    document that would lose more than ``whole_above`` of its bytes is a copy itself and is left whole, for
-    document-level deduplication. Null and empty texts stay; rows that repeat an id and its text count as one.
+    By ``doc_id`` and place, a line goes if an earlier one that stays is within ``edits`` of it; lines under
+    ``shortest`` bytes always stay. ``n_cut`` is the number of UTF-8 bytes removed. Null and empty texts stay;
+    rows that repeat an id and its text count as one.
+
+    Documents with the same value in the column ``together`` (a bigint, such as the id of their first) are
+    copies of each other and lose no lines to one another, only to documents with a smaller value. So they
+    stay copies, for document-level deduplication.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    texts = repeats.keyed(docs)
+    unit = ["unit"] if together else []
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text",
+                        F.col(together or "doc_id").cast("bigint").alias("unit"))
 
     def per_block(rows: Callable[[words.Block, pa.RecordBatch], dict], schema: str) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,7 +185,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
         text, start, end, value = split_lines(block, shortest)
         row, begin = pa.array(text + block.row), block.offsets[text]
         after = np.minimum(end + 1, block.offsets[text + 1])  # its line end goes with it
-        return {"group": value.view(np.int64), "doc_id": batch.column(0).take(row),
+        return {"group": value.view(np.int64), "unit": batch.column(3).take(row), "doc_id": batch.column(0).take(row),
                 "digest": batch.column(1).take(row), "start": start - begin, "end": after - begin}
 
     def keys(chosen=None):
@@ -200,7 +206,8 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
     chosen = spark.sparkContext.broadcast(groups.sieve(shared))
     met = (per_block(keys(chosen), "id bigint, line bigint").join(shared, "id")
            .select(F.col("line").alias("a"), F.col("least").alias("b")))
-    clusters = groups.stored(groups.components(met))
+    clusters = groups.components(met)
+    groups.discard(shared)
     listed = spark.sparkContext.broadcast(groups.sieve(clusters))
 
     def lines(block: words.Block, batch: pa.RecordBatch) -> dict:
@@ -208,7 +215,7 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
         value = value.view(np.int64)
         known = groups.passes(listed.value, value)
         text, start, end, value = text[known], start[known], end[known], value[known]
-        doc_id = batch.column(0).fill_null(-(1 << 63)).to_numpy()[text + block.row]  # null comes first
+        doc_id = batch.column(3).fill_null(-(1 << 63)).to_numpy()[text + block.row]  # null comes first
         digest, place = batch.column(1).to_numpy()[text + block.row], start - block.offsets[text]
         order = np.lexsort((place, digest, doc_id))
         value, first = np.unique(value[order], return_index=True)
@@ -225,9 +232,11 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
                            F.min(place).alias("place"))
         .select("cluster", "id", "size", "item", "place.*"))
     near = near_kept(members, edits)
-    found = per_block(occurrences, "`group` bigint, doc_id bigint, digest bigint, start bigint, `end` bigint")
+    found = per_block(occurrences, "`group` bigint, unit bigint, doc_id bigint, digest bigint, start bigint, `end` bigint")
     grouped = groups.stored(found.join(near.withColumnRenamed("id", "group"), "group", "left")
                             .withColumn("group", F.coalesce("component", "group")).drop("component"))
     # stored, so that the join reads both sides from shuffles and can split a line that is very common
-    copies = repeats.later_copies(grouped, groups.stored(repeats.first_of_repeated(grouped)))
-    return repeats.cut_out(docs, copies, whole_above)
+    first = groups.stored(repeats.first_of_repeated(grouped, *unit))
+    copies = groups.stored(repeats.later_copies(grouped, first, *unit))
+    groups.discard(clusters, members, grouped, first)
+    return repeats.cut_out(docs, copies)

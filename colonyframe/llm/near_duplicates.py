@@ -160,7 +160,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
               .select("tree", value.alias("value"), "id", "bits")
               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "tree", "value", "id")
               .sortWithinPartitions("tree", "value", "id"))
-    clusters = groups.stored(groups.components(forest.mapInArrow(_neighbours, "a bigint, b bigint")))
+    clusters = groups.components(forest.mapInArrow(_neighbours, "a bigint, b bigint"))
     shared = spark.sparkContext.broadcast(groups.sieve(clusters))
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,6 +178,7 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
         .where("size > 0").join(clusters.withColumnRenamed("component", "cluster"), "id"))
     linked = groups.link_clusters(members, _linker(percent), BLOCK_SHINGLES)
     found = sets.select("key", "id").join(linked, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
-    placed = (full.select("doc_id", "n_shingles", "key").join(found, "key").drop("key")
-              .union(sketched.where(alone).select("doc_id", "n_shingles", "doc_id")))
+    placed = groups.stored(full.select("doc_id", "n_shingles", "key").join(found, "key").drop("key")
+                           .union(sketched.where(alone).select("doc_id", "n_shingles", "doc_id")))
+    groups.discard(sketched, clusters, members, linked)
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

@@ -19,17 +19,24 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("digest"), "text")
 
 
-def first_of_repeated(stretches: DataFrame) -> DataFrame:
-    """``group, first`` for each group with several stretches; the first has the smallest id and start."""
-    place = F.struct(*KEY, "start", "end")
+def first_of_repeated(stretches: DataFrame, *before: str) -> DataFrame:
+    """``group, first`` for each group with several stretches; the first has the smallest id and start, or
+    the smallest value of a column that comes ``before`` them."""
+    place = F.struct(*before, *KEY, "start", "end")
     return (stretches.groupBy("group").agg(F.min(place).alias("first"), F.max(place).alias("last"))
             .where(~F.col("first").eqNullSafe(F.col("last"))).select("group", "first"))
 
 
-def later_copies(stretches: DataFrame, repeated: DataFrame) -> DataFrame:
-    """The stretches of repeated groups other than their first, without what they have in common with it."""
+def later_copies(stretches: DataFrame, repeated: DataFrame, unit: str | None = None) -> DataFrame:
+    """The stretches of repeated groups other than their first, without what they have in common with it.
+
+    Texts with the ``unit`` of the first keep theirs.
+    """
     same = F.struct(*KEY).eqNullSafe(F.struct(*(F.col(f"first.{k}") for k in KEY)))
-    return (stretches.join(repeated, "group")
+    joined = stretches.join(repeated, "group")
+    if unit:
+        joined = joined.where(same | ~F.col(unit).eqNullSafe(F.col(f"first.{unit}")))
+    return (joined
             .select(*KEY, F.when(same, F.greatest("start", "first.end")).otherwise(F.col("start")).alias("start"), "end")
             .where("start < end"))
 
@@ -52,17 +59,13 @@ def _cut(text: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame({"text": texts, "cut": cuts})
 
 
-def cut_out(docs: DataFrame, copies: DataFrame, whole_above: float = 1.0) -> DataFrame:
-    """``docs`` with the given stretches removed from ``text``, and ``n_cut``, the bytes removed.
-
-    A document that would lose more than ``whole_above`` of its bytes is left whole.
-    """
+def cut_out(docs: DataFrame, copies: DataFrame) -> DataFrame:
+    """``docs`` with the given stretches removed from ``text``, and ``n_cut``, the bytes removed."""
     spans = copies.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    own = docs.withColumn("_digest", F.xxhash64("text"))
-    joined = (own.join(spans, own.doc_id.cast("bigint").eqNullSafe(spans.doc_id) & (own._digest == spans.digest), "left")
-              .select(*(own[c] for c in docs.columns), "spans"))
-    done = joined.withColumn("_done", F.pandas_udf(_cut, "struct<text: string, cut: bigint>")("text", "spans"))
-    cut = (F.col("_done.cut") > 0) & (F.col("_done.cut") <= F.lit(whole_above) * F.octet_length("text"))
-    columns = {c: F.when(cut, F.col("_done.text")).otherwise(F.col("text")).alias("text") if c == "text" else F.col(f"`{c}`")
-               for c in docs.columns if c != "n_cut"}
-    return done.select(*columns.values(), F.when(cut, F.col("_done.cut")).otherwise(0).alias("n_cut"))
+    # the columns of documents may have any names, so they stay in one struct
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.xxhash64("text").alias("own_digest"))
+    joined = own.join(spans, F.col("row.doc_id").cast("bigint").eqNullSafe(spans.doc_id)
+                      & (own.own_digest == spans.digest), "left").select("row", "spans")
+    done = joined.select("row", F.pandas_udf(_cut, "struct<text: string, cut: bigint>")("row.text", "spans").alias("done"))
+    return done.select(*(F.col("done.text" if c == "text" else f"row.`{c}`").alias(c) for c in docs.columns if c != "n_cut"),
+                       F.col("done.cut").alias("n_cut"))

@@ -171,7 +171,8 @@ def test_repeated_lines_and_passages(spark):
     cut = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()}
     assert cut[None] == notice  # null comes first
     assert cut == {1: f"{own[0]}\n{passage}", 2: own[1], 3: rows[2][1], 4: None, 5: "", 6: rows[5][1], None: notice}
-    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(frame, whole_above=0.1).collect()}[2] == rows[1][1]
+    copies = frame.withColumn("unit", F.when(F.col("doc_id") < 3, 1).otherwise(F.coalesce("doc_id", F.lit(9))))
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(copies, together="unit").collect()} == {r[0]: r[1] for r in rows} | {None: ""}
     cut = {r.doc_id: r.text for r in sentences.remove_repeated_passages(frame).collect()}
     assert passage in cut[1] and passage[-80:] not in cut[3]
     assert {k: v for k, v in cut.items() if k != 3} == {k: v for k, v in rows if k != 3}
@@ -198,7 +199,7 @@ def test_pipeline_removes_shared_notices_from_short_and_copied_documents(spark):
     docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id bigint, text string, n_chars bigint")
     cut = groups.stored(corpus_pipeline.drop_repeated_lines(spark, docs, ""))
     found = {r.doc_id: r.text for r in cut.collect()}
-    assert found == {0: notices} | {i: prose(i, 14) for i in range(1, 5)} | {5: texts[5], 6: texts[6]}
+    assert found == {0: notices} | {i: prose(i, 14) for i in range(1, 5)} | {5: long, 6: f"{long} end"}
     found = {r.doc_id: (r.text, r.n_chars) for r in corpus_pipeline.keep_one_of_each(spark, cut, "").collect()}
     assert found == {0: (notices, len(notices)), 5: (long, len(long))} | {i: (prose(i, 14), len(prose(i, 14))) for i in range(1, 5)}
 
