@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colonyframe.llm import decontamination, groups, lines, near_duplicates, packing, quality
+from colonyframe.llm import decontamination, lines, near_duplicates, packing, quality
 from colonyframe.llm.jobs import table
 from colonyframe.session import work_dir
 
@@ -21,26 +21,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return quality.score(docs, labels).where("score >= 0.3").select(docs.columns)
 
 
-def _without_repeated_lines(docs: DataFrame) -> DataFrame:
-    cut = lines.remove_repeated_lines(docs)
-    return cut.withColumn("n_chars", F.when(F.col("n_cut") > 0, F.char_length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
-
-
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Texts without lines seen before. Near-duplicates of another document stay whole, so that the next stage
-    knows them; their lines do not count as seen, since most of these documents go there."""
-    grouped = groups.stored(near_duplicates.group_documents(docs))
-    several = grouped.where("not kept").select("component_id").distinct()
-    copies = groups.stored(grouped.join(several, "component_id", "left_semi").select("doc_id").distinct())
-    single = groups.stored(docs.join(copies, "doc_id", "left_anti"))
-    return _without_repeated_lines(single).union(docs.join(copies, "doc_id", "left_semi").select(docs.columns))
+    """Texts without lines that an earlier document has. Near-duplicates of each other lose the same lines, so
+    that the next stage still knows them."""
+    firsts = near_duplicates.group_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"))
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    own = docs.select(others.alias("row"), "doc_id", "text").join(firsts, "doc_id", "left")
+    cut = lines.remove_repeated_lines(own, together="first")
+    columns = {c: F.col("text" if c == "text" else f"row.{c}") for c in docs.columns}
+    columns["n_chars"] = F.when(F.col("n_cut") > 0, F.char_length("text")).otherwise(F.col("row.n_chars"))
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, then without the lines that it shares with others."""
-    kept = near_duplicates.group_documents(docs).where("kept").select("doc_id").distinct()
-    return _without_repeated_lines(groups.stored(docs.join(kept, "doc_id", "left_semi").select(docs.columns)
-                                                 .union(docs.where("doc_id is null"))))
+    """One document of each group of near-duplicates. Those without words or an id have no duplicates."""
+    copies = near_duplicates.group_documents(docs).groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).where("not kept")
+    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
