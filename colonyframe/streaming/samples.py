@@ -1,37 +1,36 @@
 """The dataset build over a stream of arriving files (Structured Streaming).
 
 Files are read with a file stream source, oldest first, so the source's checkpoint records which
-files were processed and a restarted query picks up only new ones. Each micro-batch
-(``foreachBatch``):
-
-1. records the images that arrived (path, time, whether they decode) in a state table;
-2. classifies the annotations that arrived against every image seen so far, together with earlier ones
-   that waited for an image of this batch;
-3. builds both training sets for annotations whose image came first, reading earlier images'
-   bytes back from the source by path (image bytes are never kept in state);
-4. records one outcome per annotation in a state table, and keeps annotations without an image (their
-   files are small), since an older image may still be delivered.
-
-State tables are Parquet folders named by micro-batch id under the checkpoint folder, rewritten
-when a batch is replayed, so a replay after a failure counts nothing twice. The final view joins
-all recorded annotations with all recorded images: an annotation whose image arrived later is
-reported as ``late_image`` (the stream never fails on it); every other outcome equals the batch
-build's.
+files were processed and a restarted query picks up only new ones.
+
+The two files of a sample meet in keyed state (``applyInPandasWithState``), which holds the time of
+an image without an annotation, or an annotation (a small file) without an image. Once both are there,
+the state of the sample is dropped. So the work of a micro-batch depends on what arrives, not on how
+much came before, and the state on how many files lack their partner. With very many of those, keep
+the state in RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+
+Each micro-batch (``foreachBatch``) builds both training sets for the annotations that have an older
+image, whose bytes are read from the source by path and decoded once, and records an outcome for each
+annotation. Folders are named by micro-batch id and rewritten when a batch is replayed, so a replay
+after a failure counts nothing twice. An annotation whose image is younger is reported as
+``late_image`` (the stream never fails on it); every other outcome equals the batch build's.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from colonyframe.functions import paths
-
 from colonyframe.operators.samples import image_status, json_reason, parse_annotations
 from colonyframe.plans.datasets import build
-from colonyframe.sources.files import LISTING_COLUMNS, annotation_files, image_files
+from colonyframe.session import ship_package
+from colonyframe.sources.files import LISTING_COLUMNS
 
 LISTING_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 #: Files of a folder that a micro-batch takes at most, unless the caller says otherwise.
@@ -72,76 +71,80 @@ def _source(spark: SparkSession, source: str, max_files: int | None,
     return stream.load(source).select(*rename), opened
 
 
-def _revisited(spark: SparkSession, state: str, batch_id: int, files: DataFrame) -> DataFrame:
-    """Annotations of earlier micro-batches whose image is among ``files`` and not younger than they are."""
-    waiting = (spark.read.schema(f"{LISTING_SCHEMA}, batch bigint").parquet(f"{state}/waiting")
-               .filter(F.col("batch") < batch_id).withColumn("image_path", paths.sibling_path("path")))
-    arrived = image_files(files.select("path", "modification_time")).select(
-        F.col("path").alias("image_path"), F.col("modification_time").alias("image_time"))
-    return (waiting.join(arrived, "image_path").filter(F.col("image_time") <= F.col("modification_time"))
-            .select(*LISTING_COLUMNS).dropDuplicates(["path"]))
+EVENT_SCHEMA = f"{LISTING_SCHEMA}, reason string"
+#: What is kept of a sample until both of its files are there.
+STATE_SCHEMA = "image_time timestamp, modification_time timestamp, length bigint, content binary"
+
+
+def _pair(key: tuple[str], arrived: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """An event whenever there is news of an annotation: it can be built (no ``reason``), its image is younger
+    (``late_image``), or there is none yet (``missing_image``; another event follows once there is one)."""
+    image_time, *note = state.get if state.exists else (None,) * 4
+    news = False
+    for rows in arrived:
+        for row in rows.itertuples(index=False):
+            if row.is_annotation:
+                note, news = [row.modification_time, row.length, row.content], True
+            else:
+                image_time = row.modification_time
+    if note[0] is None or image_time is None:
+        state.update((image_time, *note))
+        reason = "missing_image"
+    else:
+        state.remove()
+        reason = "late_image" if image_time > note[0] else None
+        news = True
+    if news:
+        yield pd.DataFrame([(f"{key[0]}{paths.ANNOTATION_SUFFIX}", *note, reason)],
+                           columns=["path", "modification_time", "length", "content", "reason"])
+
+
+def _events(files: DataFrame) -> DataFrame:
+    """News of annotations in a stream of files. Of an image, only its time goes into the state."""
+    note = paths.has_suffix("path", paths.ANNOTATION_SUFFIX)
+    image = paths.has_suffix("path", paths.IMAGE_SUFFIX)
+    keyed = files.where(note | image).select(
+        F.when(note, paths.sample_key("path")).otherwise(paths.drop_suffix("path", paths.IMAGE_SUFFIX)).alias("sample"),
+        note.alias("is_annotation"), "modification_time", "length", F.when(note, F.col("content")).alias("content"))
+    return keyed.groupBy("sample").applyInPandasWithState(_pair, EVENT_SCHEMA, STATE_SCHEMA, "update", "NoTimeout")
 
 
-def _record_batch(batch: DataFrame, batch_id: int, earlier: Reader, state: str,
-                  out_root: str | None) -> None:
+def _record_batch(batch: DataFrame, batch_id: int, reader: Reader, state: str, out_root: str | None) -> None:
     spark = batch.sparkSession
-    files = batch.select(*LISTING_COLUMNS)
-    imgs = image_status(files).join(
-        image_files(files.select("path", "modification_time")).select(
-            F.col("path").alias("image_path"), F.col("modification_time").alias("image_time")),
-        "image_path")
-    imgs.write.mode("overwrite").parquet(f"{state}/images/batch={batch_id}")
-    seen = spark.read.parquet(f"{state}/images")
-
-    files = files.unionByName(_revisited(spark, state, batch_id, files))
-    parsed = parse_annotations(files)
-    ann = parsed.drop("doc").withColumn("reason", json_reason(parsed, True)).select(
-        "path", "stem", "image_path", F.col("modification_time").alias("json_time"), "reason",
-        F.coalesce(F.size("labels"), F.lit(0)).alias("n_labels"))
-    joined = ann.join(seen.select("image_path", "image_time", "decodes"), "image_path", "left")
-    reason = F.coalesce(
-        F.col("reason"),
-        F.when(F.col("image_time").isNull(), F.lit("missing_image")),
-        F.when(F.col("image_time") > F.col("json_time"), F.lit("late_image")),
-        F.when(~F.col("decodes"), F.lit("bad_image")))
-    classified = joined.withColumn("reason", reason).select(
-        "path", "stem", "image_path", "json_time", "reason", "n_labels")
-    ready = classified.filter(F.col("reason").isNull())
-
-    if out_root is not None and not ready.isEmpty():
-        absent = ready.join(files.select(F.col("path").alias("image_path")), "image_path", "left_anti") \
-            .select("image_path").distinct()
-        scope = files.unionByName(earlier(absent).select(*LISTING_COLUMNS))
-        outcomes, _ = build(scope, out_root, paths_filter=ready.select("path"))
-        built = outcomes.select("path", F.col("status").alias("_built"), F.col("boxes").alias("_boxes"))
-        result = classified.join(built, "path", "left").select(
-            "path", "stem", "image_path", "json_time",
-            F.coalesce(F.col("reason"), F.when(F.col("_built") != "ok", F.lit("bad_image")))
-            .alias("reason"),
-            F.coalesce(F.col("_boxes"), F.lit(0)).cast("int").alias("boxes"))
+    batch.write.mode("overwrite").parquet(f"{state}/events/batch={batch_id}")  # the state advances once
+    events = spark.read.schema(EVENT_SCHEMA).parquet(f"{state}/events/batch={batch_id}")
+    parsed = parse_annotations(events)
+    reasons = parsed.select("path", "image_path", "labels", json_reason(parsed, True).alias("_json")).join(
+        events.select("path", "reason"), "path")
+    # an unreadable annotation is an error whatever becomes of its image, unless that is late
+    classified = reasons.select("path", "image_path", F.coalesce("labels", F.array()).alias("labels"), F.when(
+        F.col("reason") == "late_image", F.col("reason")).otherwise(F.coalesce("_json", "reason")).alias("reason"))
+    ready = classified.where("reason is null")
+    if ready.isEmpty():
+        built = spark.createDataFrame([], "path string, status string")
+    elif out_root is not None:
+        scope = events.select(*LISTING_COLUMNS).unionByName(reader(ready.select("image_path")).select(*LISTING_COLUMNS))
+        built = build(scope, out_root, paths_filter=ready.select("path"))[0].select("path", "status")
     else:
-        result = classified.select(
-            "path", "stem", "image_path", "json_time", "reason",
-            F.when(F.col("reason").isNull(), F.col("n_labels")).otherwise(F.lit(0)).cast("int")
-            .alias("boxes"))
-    result.write.mode("overwrite").parquet(f"{state}/annotations/batch={batch_id}")
-    without = spark.read.parquet(f"{state}/annotations/batch={batch_id}").filter("reason = 'missing_image'")
-    annotation_files(files).join(without.select("path"), "path", "left_semi").select(*LISTING_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{state}/waiting/batch={batch_id}")
+        decoded = image_status(reader(ready.select("image_path"))).select("image_path", "decodes")
+        built = ready.join(decoded, "image_path", "left").select(
+            "path", F.when(F.col("decodes"), "ok").otherwise("error").alias("status"))
+    done = classified.join(built, "path", "left").withColumn("status", F.coalesce(
+        "status", F.when(F.col("reason") == "late_image", F.col("reason")).otherwise("error")))
+    done.select("path", "status", F.when(F.col("status") == "ok", F.size("labels")).otherwise(0).cast("int").alias("boxes")) \
+        .write.mode("overwrite").parquet(f"{state}/annotations/batch={batch_id}")
 
 
 def _run(spark: SparkSession, source: str, checkpoint: str, out_root: str | None,
          max_files: int | None, listing: str | None) -> str:
+    ship_package(spark)
     state = f"{checkpoint.rstrip('/')}/state"
-    stream, earlier = _source(spark, source, max_files, listing)
-    spark.createDataFrame([], LISTING_SCHEMA).write.mode("overwrite").parquet(f"{state}/waiting/batch=-1")
+    files, reader = _source(spark, source, max_files, listing)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        _record_batch(batch, batch_id, earlier, state, out_root)
+        _record_batch(batch, batch_id, reader, state, out_root)
 
-    query = (stream.writeStream.foreachBatch(on_batch)
+    query = (_events(files).writeStream.outputMode("update").foreachBatch(on_batch)
              .option("checkpointLocation", f"{checkpoint.rstrip('/')}/source")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -149,20 +152,10 @@ def _run(spark: SparkSession, source: str, checkpoint: str, out_root: str | None
 
 
 def final_outcomes(spark: SparkSession, state: str) -> DataFrame:
-    """Every annotation seen, by its last outcome, with late images recognised from every image seen since."""
-    outcome = F.struct("json_time", "image_path", "reason", "boxes")
-    ann = (spark.read.parquet(f"{state}/annotations").groupBy("path")
-           .agg(F.max_by(outcome, "batch").alias("last")).select("path", "last.*"))
-    imgs = spark.read.parquet(f"{state}/images").select("image_path", "image_time") \
-        .dropDuplicates(["image_path"])
-    joined = ann.join(imgs, "image_path", "left")
-    late = F.col("image_time").isNotNull() & (F.col("image_time") > F.col("json_time"))
-    status = (F.when(late, F.lit("late_image"))
-              .when(F.col("reason").isNull(), F.lit("ok"))
-              .otherwise(F.lit("error")))
-    return joined.select("path", status.alias("status"),
-                         F.when(late | F.col("reason").isNotNull(), F.lit(0))
-                         .otherwise(F.col("boxes")).cast("int").alias("boxes"))
+    """``path, status, boxes`` of every annotation seen, by the last that was heard of it."""
+    seen = spark.read.schema("path string, status string, boxes int, batch bigint").parquet(f"{state}/annotations")
+    return (seen.groupBy("path").agg(F.max_by(F.struct("status", "boxes"), "batch").alias("last"))
+            .select("path", "last.status", "last.boxes"))
 
 
 def stream_samples(spark: SparkSession, source: str, out_root: str, checkpoint: str,

@@ -39,6 +39,11 @@ def test_stream_restart_processes_only_new_files(spark, scratch):
     assert final[collection.ROOT + "lower/15.json"] == ("late_image", 0)
     # the restart read only the new file: one more micro-batch, nothing replayed
     assert sorted(os.listdir(os.path.join(ckpt, "state", "annotations"))) == ["batch=0", "batch=1"]
+    # only files without their partner are kept in state
+    names = {r[0].removeprefix(collection.ROOT) for r in rows if r[0].endswith((".json", ".jpg"))}
+    alone = {n for n in names if not {n.rsplit(".", 1)[0] + s for s in (".json", ".jpg")} <= names}
+    kept = spark.read.format("statestore").load(os.path.join(ckpt, "source")).select("key.sample").collect()
+    assert {r.sample.removeprefix(collection.ROOT) for r in kept} == {n.rsplit(".", 1)[0] for n in alone}
     batch = {r.path: (r.status, r.boxes) for r in
              datasets.prepare_datasets(collection.frame(spark), os.path.join(scratch, "batch")).collect()}
     for path, outcome in batch.items():
