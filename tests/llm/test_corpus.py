@@ -282,7 +282,11 @@ def test_page_text_keeps_what_articles_repeat(spark):
 def test_page_text_inside_wrappers_with_telling_names():
     """Made-up pages, whose wrappers' names speak of what else is on the page."""
     def text(html):
-        return [t for _, t in page_text.page_blocks(html)]
+        branches, blocks = page_text.read_page(html)
+        gone = []
+        for b in branches:  # as on a page that is alone on its site
+            gone.append(b["evidence"] <= page_text.LINKS or b["around"] is not None and gone[b["around"]])
+        return [b["text"] for b in blocks if not gone[b["branch"]]]
 
     assert text("<head><title>t</title></head><body class='no-sidebar'><p>Text") == ["Text"]
     assert text("<body class='sidebar menu'><p>Text<div class='sidebar'>Side</div>") == ["Text"]
@@ -294,6 +298,37 @@ def test_page_text_inside_wrappers_with_telling_names():
     assert text("<html><head><title>t</title><body><p>Text") == text("<head><title>t</title><p>Text") == ["Text"]
 
 
+def extracted(spark, pages):
+    rows = [(i, "https://site.example/x", html) for i, html in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(3))
+    return {r.page_id: r.text for r in found.collect()}
+
+
+def test_page_text_of_a_site_without_telling_names(spark):
+    """Made-up pages of plain divisions: menu and imprint repeat, links to other pages vary, the article is what is left."""
+    page = ("<body><div class='x1'><div><a href='/'>Start</a> <a href='/all'>All plates</a></div></div>"
+            "<div class='x2'><h1>{title}</h1><p>{one}</p><h2>Method</h2><ul><li>{two}</li><li>{three}</li></ul></div>"
+            "<div class='x3'><ul><li><a href='/{i}'>{link}</a></li><li><a href='/0'>{title} again</a></li></ul></div>"
+            "<div class='x4'><p>All rights are ours.</p></div></body>")
+    parts = [{"i": i, "title": prose(i, 3), "one": prose(i + 50, 9 + 5 * i), "two": prose(i + 100, 4), "three": prose(i + 150, 6),
+              "link": prose(i + 200, 3)} for i in range(15)]
+    assert extracted(spark, [page.format(**p) for p in parts]) == {
+        i: "\n\n".join([p["title"], p["one"], "Method", p["two"], p["three"]]) for i, p in enumerate(parts)}
+
+
+def test_page_text_keeps_chapters_whatever_their_names(spark):
+    """Made-up articles with names that only sound like those of other things, and a box that every article has."""
+    page = ("<body><article><h1>{0}</h1><section id='related-work'><h2>Related work</h2><p>{1}</p></section>"
+            "<table class='share-prices'><tr><td>{2}</td></tr></table><div class='q'>Write to us about this.</div>"
+            "<div class='comment-list'><p>{1}</p></div></article></body>")
+    rows = [(prose(i, 3), prose(i + 50, 5 + 4 * i), str(100 + i)) for i in range(12)]
+    assert extracted(spark, [page.format(*r) for r in rows]) == {
+        i: "\n\n".join([r[0], "Related work", r[1], r[2]]) for i, r in enumerate(rows)}
+    # an article that stays the same, shown with different adverts
+    same = [page.format("Title", "Text", "1").replace("<article>", f"<div class='ad'>{prose(i, 4)}</div><article>") for i in range(40)]
+    assert set(extracted(spark, same).values()) == {"Title\n\nRelated work\n\nText\n\n1\n\nWrite to us about this."}
+
+
 def test_url_rules_and_model(spark):
     urls = ["https://A.Example.org/es/1?x", "http://notexample.org/es/1", "http://example.org", "no scheme", None,
             "http://poker-casino.test/win#a", "http://city-library.test/books"]
@@ -313,6 +348,7 @@ def test_empty_tables(spark):
     items = spark.createDataFrame([], "item_id string, text string")
     for result in (near_duplicates.group_documents(none), sharding.byte_shards(none, 3), packing.pack_documents(none, file),
                    decontamination.find_passages(none, items), lines.remove_repeated_lines(none),
-                   sentences.remove_repeated_passages(none), fingerprints.with_next(none, "text"),
+                   sentences.remove_repeated_passages(none),
+                   page_text.extract_text(none.selectExpr("doc_id page_id", "text url", "text html")), fingerprints.with_next(none, "text"),
                    quality.score(none, none.selectExpr("doc_id", "1 label"))):
         assert result.count() == 0
