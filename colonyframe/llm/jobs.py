@@ -45,8 +45,13 @@ def shard_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Allows or blocks every page by its URL, before anything is fetched or parsed."""
-    labelled = spark.createDataFrame(url_filter.starter_urls(), "url string, label int")
+    """Allows or blocks every page by its URL, before anything is fetched or parsed.
+
+    ``spark.colonyframe.urlLabels`` names a Parquet table of labelled URLs (``url``, ``label``: 1 for unwanted) to
+    learn from. Without it, a small general table serves.
+    """
+    own = spark.conf.get("spark.colonyframe.urlLabels", None)
+    labelled = spark.read.parquet(own) if own else spark.createDataFrame(url_filter.starter_urls(), "url string, label int")
     judged = url_filter.judge(table(spark, tables_dir, "pages").select("page_id", "url"), labelled, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 

@@ -22,31 +22,35 @@ NGRAMS = (3, 4, 5)
 #: At most so many labelled URLs train the model.
 MAX_TRAINING_URLS = 20_000
 
-#: Examples to start from where no labelled table is at hand: invented hosts with words that unwanted
-#: sites (gambling, pills, loans, adult content, ad trackers) and ordinary sites often carry.
-UNWANTED_WORDS = (
-    "casino", "poker", "bets", "betting", "jackpot", "slots", "roulette", "lottery", "pills", "viagra",
-    "pharma", "diet", "payday", "loans", "credit", "xxx", "porn", "adult", "dating", "escort", "ads",
-    "adserver", "click", "track", "tracker", "popup", "banner", "crack", "keygen", "warez", "replica",
-    "backlinks", "get-rich", "clickbait", "spam", "promo", "cheap", "free", "win", "bonus")
-ORDINARY_WORDS = (
-    "news", "weather", "library", "school", "museum", "university", "garden", "recipes", "travel",
-    "history", "science", "health", "music", "books", "sports", "council", "archive", "forum", "research",
-    "wiki", "photos", "kitchen", "theatre", "nature", "letters", "journal", "market", "notes", "radio",
-    "village", "bridge", "harbour", "mountain", "teacher", "language", "translation", "thread", "weekly",
-    "station", "online", "thing", "others", "within", "though", "nation", "northern", "weathering",
-    "institute", "therapy", "thesis", "author", "earth", "north", "south", "those", "there", "water",
-    "stones", "winter", "window", "reading", "writing", "painting", "trails", "tracks-and-trains", "cheese",
-    "shoreline", "mother", "father", "brother", "theory", "method", "ethics", "athens", "thames",
-    "ministry", "parliament", "township", "railway", "orchard", "meadow", "lighthouse", "workshop")
+#: A small general table to start from where no labelled one is at hand: words of invented hosts, by subject.
+UNWANTED_WORDS = {
+    "gambling": "baccarat betting bingo blackjack casino jackpot lottery poker roulette slots sportsbook",
+    "adult": "camgirls erotic escort fetish hentai hookup nude porn sex xxx",
+    "medicines": "cialis pharmacy-online steroids tramadol viagra weightloss xanax",
+    "money": "binary-options crypto-profit forex get-rich loans payday",
+    "piracy": "crack keygen nulled serial-key torrent warez",
+    "adverts": "adserver backlinks clickbait doorway linkfarm popunder tracker",
+    "fakes": "counterfeit fake-id knockoff replica"}
+ORDINARY_WORDS = {
+    "arts": "architecture cinema dance design literature museum music opera painting photography poetry theatre",
+    "knowledge": "archive dictionary encyclopedia history language library maps school translation university",
+    "science": "astronomy biology chemistry climate ecology geology mathematics medicine physics research",
+    "public life": "charity council embassy hospital ministry parliament police railway village volunteers",
+    "leisure": "camping chess cooking cycling football gardening hiking knitting recipes sailing tennis travel",
+    "media": "blog forum journal magazine news podcast radio television weather",
+    "trade": "bakery bookshop carpenter furniture hotel insurance jobs restaurant software tools"}
 _PLACES = ("https://{}.example.com/", "http://www.{}.example.net/en/12", "https://m.{}.example.org/a/7.html",
            "https://blog.{}.test/2020/post", "http://{}.test/?id=3", "https://www.site.test/{}/1")
 
 
+def urls_of(words_by_subject: dict[str, str], label: int) -> list[tuple[str, int]]:
+    return [(place.format(word), label) for listed in words_by_subject.values() for word in listed.split() for place in _PLACES]
+
+
 def starter_urls() -> list[tuple[str, int]]:
-    """Labelled URLs (1: unwanted) made from the two word lists."""
-    return [(place.format(word), label) for label, listed in ((1, UNWANTED_WORDS), (0, ORDINARY_WORDS))
-            for word in listed for place in _PLACES]
+    """Labelled URLs (1: unwanted) made from the two word lists. They know no site; use labelled URLs of your own
+    crawl where you have some."""
+    return urls_of(UNWANTED_WORDS, 1) + urls_of(ORDINARY_WORDS, 0)
 
 
 class Rule(NamedTuple):

@@ -342,6 +342,19 @@ def test_url_rules_and_model(spark):
         5: ("poker-casino.test", "/win", None, "block"), 6: ("city-library.test", "/books", None, "allow")}
 
 
+def test_url_model_on_words_it_has_not_seen(spark):
+    """Made-up hosts: the unwanted ones are put together from other syllables, each word occurs once."""
+    def word(i):
+        draw = random.Random(i)
+        return "".join(draw.choice(("zok", "gam", "bli", "xes", "dru") if i % 2 else ("lan", "mer", "tis", "vor", "hun")) for _ in range(4))
+
+    words_ = list(dict.fromkeys(word(i) for i in range(400)))
+    rows = [(f"https://www.{w}.example/{i}.html", int(w[:3] in ("zok", "gam", "bli", "xes", "dru"))) for i, w in enumerate(words_)]
+    known, new = (spark.createDataFrame(part, "url string, label int") for part in (rows[:200], rows[200:]))
+    found = url_filter.judge(new, known, []).select("label", "verdict").collect()
+    assert sum((r.verdict == "block") == bool(r.label) for r in found) >= 0.95 * len(found) > 100
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id bigint, text string")
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
