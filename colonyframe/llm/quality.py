@@ -57,7 +57,7 @@ def score(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Adds ``score``, 0 to 1: how likely the text has label 1 (a column of that name is replaced).
 
     ``docs`` has ``doc_id`` and ``text``; ``labelled`` has ``doc_id`` and ``label`` (0 or 1; null is left
-    out). If more than ``MAX_LABELLED`` are labelled, a hash of the id chooses. Null and empty texts score as
+    out). If more than ``MAX_LABELLED`` are labelled, a hash of the id chooses. Null texts and those under three bytes score as
     the labelled average, and every text scores 0.5 if nothing is labelled.
     """
     spark = docs.sparkSession
@@ -76,6 +76,7 @@ def score(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     known = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
              .select(F.col("label").cast("double"), "text").mapInArrow(described, "label double, features binary")
              .collect())
+    known.sort(key=lambda r: (r.features, r.label))  # equal votes however the documents are dealt
     names = [c for c in docs.columns if c != "score"]
     if not known:
         return docs.select(*names, F.lit(0.5).alias("score"))
@@ -100,7 +101,7 @@ def score(docs: DataFrame, labelled: DataFrame) -> DataFrame:
                     near = np.argpartition(-cosine, n - 1, axis=1)[:, :n]
                     weight = np.exp(20 * (np.take_along_axis(cosine, near, 1) - 1))
                     value = (weight * label[near]).sum(axis=1) / weight.sum(axis=1)
-                    value[np.diff(part) == 0] = label.mean()
+                    value[np.diff(part) < 3] = label.mean()
                     rows = batch.slice(block.row + k, len(part) - 1)
                     yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.clip(value, 0, 1), pa.float64())], [*names, "score"])
 
