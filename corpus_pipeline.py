@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colonyframe.llm import decontamination, lines, near_duplicates, packing, quality
+from colonyframe.llm import decontamination, groups, lines, near_duplicates, packing, quality
 from colonyframe.llm.jobs import table
 from colonyframe.session import work_dir
 
@@ -24,10 +24,12 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Texts without lines that an earlier document has. Near-duplicates of each other lose the same lines, so
     that the next stage still knows them."""
-    firsts = near_duplicates.group_documents(docs).where("doc_id is not null").groupBy("doc_id").agg(F.min("component_id").alias("first"))
+    copies = (near_duplicates.group_documents(docs).where("not kept").groupBy("doc_id")
+              .agg(F.min("component_id").alias("first")))
     others = F.struct(*(c for c in docs.columns if c != "text"))
-    own = docs.select(others.alias("row"), "doc_id", "text").join(firsts, "doc_id", "left")
-    cut = lines.remove_repeated_lines(own, together="first")
+    own = (docs.select(others.alias("row"), "doc_id", "text").join(copies, "doc_id", "left")
+           .withColumn("first", F.coalesce("first", "doc_id")))
+    cut = lines.remove_repeated_lines(groups.stored(own), together="first")  # stored, as it is read several times
     columns = {c: F.col("text" if c == "text" else f"row.{c}") for c in docs.columns}
     columns["n_chars"] = F.when(F.col("n_cut") > 0, F.char_length("text")).otherwise(F.col("row.n_chars"))
     return cut.select(*(columns[c].alias(c) for c in docs.columns))
