@@ -31,10 +31,13 @@ _FILTER_BITS = 20
 
 
 class Windows(NamedTuple):
-    """Windows of one length: the item each belongs to, and its words as places in the vocabulary."""
+    """Windows of one length: the item each belongs to, and where it begins among the items' words, which are
+    places in the vocabulary."""
 
     item: np.ndarray
+    begin: np.ndarray
     terms: np.ndarray
+    length: int
 
 
 class Benchmark(NamedTuple):
@@ -44,20 +47,24 @@ class Benchmark(NamedTuple):
 
 
 def index_items(texts: list[str | None], window: int) -> Benchmark:
-    """Vocabulary and distinct windows of the benchmark's items."""
+    """Vocabulary and windows of the benchmark's items. Windows that overlap share their words."""
     found: dict[int, list[tuple[int, np.ndarray]]] = {}
     for block in words.blocks(pa.array(texts, pa.large_string())):
         split = words.words(block, words.ALPHANUMERIC)
         for i, (a, b) in enumerate(zip(split.first[:-1], split.first[1:], strict=True)):
             if n := min(window, b - a):
-                rows = np.lib.stride_tricks.sliding_window_view(split.hashes[a:b], n)
-                found.setdefault(int(n), []).append((block.row + i, rows))
-    vocabulary = np.unique(np.concatenate([r.ravel() for v in found.values() for _, r in v] or [np.zeros(0, np.uint64)]))
+                found.setdefault(int(n), []).append((block.row + i, split.hashes[a:b]))
+    vocabulary = np.unique(np.concatenate([w for v in found.values() for _, w in v] or [np.zeros(0, np.uint64)]))
     maybe = np.zeros(1 << _FILTER_BITS, bool)
     maybe[vocabulary & np.uint64(len(maybe) - 1)] = True
-    return Benchmark(vocabulary, maybe, [
-        Windows(np.concatenate([np.full(len(r), i) for i, r in v]),
-                np.searchsorted(vocabulary, np.concatenate([r for _, r in v]))) for v in found.values()])
+    listed = []
+    for n, items in found.items():
+        size = np.array([len(w) for _, w in items])
+        first = np.cumsum(size) - size
+        begin = np.concatenate([np.arange(a, a + s - n + 1) for a, s in zip(first, size, strict=True)])
+        terms = np.searchsorted(vocabulary, np.concatenate([w for _, w in items])).astype(np.int32)
+        listed.append(Windows(np.repeat([i for i, _ in items], size - n + 1), begin, terms, n))
+    return Benchmark(vocabulary, maybe, listed)
 
 
 class Index:
@@ -79,9 +86,10 @@ class Index:
 
     def find(self, windows: Windows, slop: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item, first position and exactness of every match within one text."""
-        counts = self.count[windows.terms]
-        there = np.flatnonzero(counts.all(axis=1))
-        terms, counts = windows.terms[there], counts[there]
+        absent = np.concatenate([[0], np.cumsum(self.count[windows.terms] == 0)])
+        there = np.flatnonzero(absent[windows.begin + windows.length] == absent[windows.begin])
+        terms = windows.terms[windows.begin[there, None] + np.arange(windows.length)]
+        counts = self.count[terms]
         rarity = np.argsort(counts, axis=1, kind="stable")
         rows = np.arange(len(there))
         size = counts[rows, rarity[:, 0]] if len(there) else np.zeros(0, np.int64)
@@ -143,7 +151,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
         split = words.words(block, words.ALPHANUMERIC)
         first = split.first
         index = Index(split, listed)
-        found = [(*index.find(w, slop), w.terms.shape[1]) for w in listed.windows]
+        found = [(*index.find(w, slop), w.length) for w in listed.windows]
         item = np.concatenate([f[0] for f in found] or [np.zeros(0, int)])
         start = np.concatenate([f[1] for f in found] or [np.zeros(0, int)])
         exact = np.concatenate([f[2] for f in found] or [np.zeros(0, bool)])
