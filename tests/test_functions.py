@@ -57,6 +57,12 @@ def test_boxes_inside_stay_inside_after_scaling(spark, w, h, data):
     assert 0 <= r.x and r.x + r.w <= 1024
 
 
+def test_coordinates_beyond_the_exact_range(spark):
+    rows = spark.createDataFrame([(3e17, 2), (-3e17, 2), (1e300, 2), (5.0, 0), (None, 2)], "v double, s int")
+    assert [r[0] for r in rows.select(boxes.scale_coordinate("v", 4, F.col("s"))).collect()] == [
+        600_000_000_000_000_000, -600_000_000_000_000_000, None, None, None]
+
+
 def test_document_checks(spark):
     # made-up annotation texts, some deliberately broken, for the parser checks
     texts = [b'{"labels": [{"id": 1, "class": "A", "x": 1.5, "y": 2, "width": 3, "height": 4}]}',
