@@ -167,8 +167,13 @@ class _Page(HTMLParser):
         """Marked sections other than CDATA carry no text."""
 
 
+def _digest(*parts: bytes) -> int:
+    return int.from_bytes(hashlib.blake2b(b"\0".join(parts), digest_size=8).digest(), "big", signed=True)
+
+
 def read_page(html: str) -> tuple[list[dict], list[dict]]:
     """The branches of a page that hold text, outer ones first, and its blocks with the number of their branch.
+    Paths, contents and layouts are hashes.
 
     If the page has articles, the blocks are those of its articles; of doubtful ones only if it has no others.
     """
@@ -177,9 +182,9 @@ def read_page(html: str) -> tuple[list[dict], list[dict]]:
     page.close()
     page.close_block()
     for b in reversed(page.branches):  # inner ones first
-        b.digest = hashlib.blake2b(b"\0".join(b.contents), digest_size=8).digest()
+        b.content = _digest(*b.contents)
         if b.around and b.size:
-            b.around.contents.append(b.digest)
+            b.around.contents.append(b"%d" % b.content)
             b.around.layout.append(b.name)
             b.around.size += b.size
             b.around.linked += b.linked
@@ -187,21 +192,20 @@ def read_page(html: str) -> tuple[list[dict], list[dict]]:
     number = {id(b): i for i, b in enumerate(held)}
     branches = []
     for b in held:
-        layout = "/".join([*b.layout, str(b.size.bit_length())])
         links = LINKS if not b.evidence and not b.rank and b.linked > 0.8 * b.size else 0.0
-        branches.append({"path": b.path, "around": number[id(b.around)] if b.around else None, "evidence": b.evidence + links,
-                         "content": int.from_bytes(b.digest, "big", signed=True),
-                         "layout": int.from_bytes(hashlib.blake2b(layout.encode(), digest_size=8).digest(), "big", signed=True)})
+        branches.append({"path": _digest(b.path.encode("utf-8", "replace")), "around": number[id(b.around)] if b.around else None,
+                         "evidence": b.evidence + links, "content": b.content,
+                         "layout": _digest(*(name.encode("utf-8", "replace") for name in b.layout), b"%d" % b.size.bit_length())})
     best = max((b.rank for b, _ in page.blocks), default=0)
     return branches, [{"branch": number[id(b)], "text": text} for b, text in page.blocks if b.rank == best]
 
 
-_BRANCH = "array<struct<path: string, around: int, evidence: double, content: bigint, layout: bigint>>"
+_BRANCH = "array<struct<path: bigint, around: int, evidence: double, content: bigint, layout: bigint>>"
 _BLOCK = "array<struct<branch: int, text: string>>"
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    branch = pa.list_(pa.struct([("path", pa.string()), ("around", pa.int32()), ("evidence", pa.float64()),
+    branch = pa.list_(pa.struct([("path", pa.int64()), ("around", pa.int32()), ("evidence", pa.float64()),
                                  ("content", pa.int64()), ("layout", pa.int64())]))
     block = pa.list_(pa.struct([("branch", pa.int32()), ("text", pa.string())]))
     for batch in batches:
