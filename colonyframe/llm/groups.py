@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colonyframe.session import ship_package, work_dir
-from colonyframe.sinks.files import resolve
 
 #: The items of a block -> for each item the index of one item of its group, itself if alone.
 Linker = Callable[[pa.Array], np.ndarray]
@@ -43,8 +42,9 @@ def stored(rows: DataFrame) -> DataFrame:
 def discard(*tables: DataFrame) -> None:
     """Removes tables of ``stored`` once nothing that is still to be computed reads them."""
     for table in tables:
-        fs, path = resolve(_folders.pop(table))
-        fs.delete_dir(path)
+        context = table.sparkSession.sparkContext
+        path = context._jvm.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def components(edges: DataFrame) -> DataFrame:
