@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text bytes handled at a time; a longer text is handled alone.
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 #: Lower case of A to Z; other bytes stay, those of multi-byte characters among them.
 LOWER = np.arange(256, dtype=np.uint8)
