@@ -43,19 +43,20 @@ Reader = Callable[[DataFrame], DataFrame]
 def _source(spark: SparkSession, source: str, max_files: int | None,
             listing: str | None) -> tuple[DataFrame, Reader]:
     """The stream of a collection and a reader of single files: a folder of files, or, with ``listing`` (a
-    file-name glob), Parquet listings of such files inside the ``source`` folder."""
+    name or glob), Parquet listings of such files inside the ``source`` folder, each a file or a folder of parts."""
     if listing:
-        stream = spark.readStream.schema(LISTING_SCHEMA).option("pathGlobFilter", listing)
+        listings = f"{source.rstrip('/')}/{{{listing}}}"  # a stream takes a single file only by a pattern
+        stream = spark.readStream.schema(LISTING_SCHEMA)
         if max_files:
             stream = stream.option("maxFilesPerTrigger", max_files)
-        static = spark.read.schema(LISTING_SCHEMA).option("pathGlobFilter", listing).parquet(source)
+        static = spark.read.schema(LISTING_SCHEMA).parquet(listings)
 
         def listed(wanted: DataFrame) -> DataFrame:
             span = wanted.agg(F.min("image_path").alias("lo"), F.max("image_path").alias("hi")).first()
             near = static.filter(F.col("path").between(span["lo"], span["hi"]))  # reaches the scan
             return near.join(wanted.withColumnRenamed("image_path", "path"), "path", "left_semi")
 
-        return stream.parquet(source), listed
+        return stream.parquet(listings), listed
     stream = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
               .schema("path string, modificationTime timestamp, length bigint, content binary")
               .option("maxFilesPerTrigger", max_files or FILES_PER_TRIGGER))

@@ -4,6 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 import collection
+from colonyframe.jobs import stream_run_summary
 from colonyframe.plans import batches, datasets
 from colonyframe.streaming import samples as stream
 
@@ -83,6 +84,13 @@ def test_stream_builds_an_annotation_once_its_older_image_is_delivered(spark, sc
     assert os.path.exists(os.path.join(out, "segmentation", "labels", os.path.basename(name)))
 
 
+def test_stream_of_a_listing_stored_in_parts(spark, scratch):
+    rows = collection.rows()
+    for n in range(2):
+        _write_listing(spark, rows[n::2], os.path.join(scratch, "plate_files.parquet"), f"part-{n}.parquet")
+    assert stream_run_summary(spark, scratch).first()[:] == (14, 3, 10, 1)
+
+
 def test_stream_of_a_folder_opens_earlier_images_by_name(spark, scratch):
     rows = {r[0]: r for r in collection.rows()}
     good = next(r.path for r in datasets.prepare_datasets(
