@@ -54,7 +54,7 @@ def _source(spark: SparkSession, source: str, max_files: int | None,
         def listed(wanted: DataFrame) -> DataFrame:
             span = wanted.agg(F.min("image_path").alias("lo"), F.max("image_path").alias("hi")).first()
             near = static.filter(F.col("path").between(span["lo"], span["hi"]))  # reaches the scan
-            return near.join(wanted.withColumnRenamed("image_path", "path"), "path", "left_semi")
+            return near.join(F.broadcast(wanted.withColumnRenamed("image_path", "path")), "path", "left_semi")
 
         return stream.parquet(listings), listed
     stream = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")

@@ -4,7 +4,7 @@ import os
 from pyspark.sql import functions as F
 
 import collection
-from colonyframe.jobs import stream_run_summary
+from colonyframe.jobs import stream_run_summary, stream_samples
 from colonyframe.plans import batches, datasets
 from colonyframe.streaming import samples as stream
 
@@ -88,6 +88,8 @@ def test_stream_of_a_listing_stored_in_parts(spark, scratch):
     rows = collection.rows()
     for n in range(2):
         _write_listing(spark, rows[n::2], os.path.join(scratch, "plate_files.parquet"), f"part-{n}.parquet")
+    built = stream_samples(spark, scratch)
+    assert built.count() == 14 and built.where("status = 'ok'").count() == 3
     assert stream_run_summary(spark, scratch).first()[:] == (14, 3, 10, 1)
 
 
