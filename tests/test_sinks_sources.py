@@ -1,8 +1,13 @@
+import io
 import os
+import tracemalloc
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from colonyframe.sinks.files import key_is_safe, resolve, safe_key, write_keyed_files
+from colonyframe.sinks.files import KeyedFileWriter, key_is_safe, resolve, safe_key, write_keyed_files
 from colonyframe.sinks.tables import CSV_READ_OPTIONS, write_table
 from colonyframe.sources import files as file_sources
 from colonyframe.sources import storage
@@ -118,3 +123,21 @@ def test_report_has_refused_keys_without_bytes(spark, scratch):
     write_keyed_files(spark.createDataFrame(rows, "key string, content binary"), os.path.join(scratch, "out"), report)
     assert {r.key: r.written for r in spark.read.parquet(report).collect()} == {
         "a/1.txt": 3, "../up.txt": None, "12:30 scan/a.jpg": 2, None: None}
+
+
+def test_a_report_does_not_hold_the_written_contents(scratch):
+    stream = pa.BufferOutputStream()
+    schema = pa.schema([("key", pa.string()), ("content", pa.binary())])
+    with pa.ipc.new_stream(stream, schema) as out:
+        for i in range(10):
+            out.write_batch(pa.RecordBatch.from_pylist([{"key": f"{i}.bin", "content": bytes(1_000_000)}], schema))
+    fields = StructType().add("key", "string").add("content", "binary")
+    writer = KeyedFileWriter({"path": f"{scratch}/out", "report": f"{scratch}/report"}, fields)
+    source = io.BytesIO(stream.getvalue())
+    tracemalloc.start()
+    try:
+        assert writer.write(iter(pa.ipc.open_stream(source))).files == 10
+        assert tracemalloc.get_traced_memory()[1] < 6_000_000
+    finally:
+        tracemalloc.stop()
+    assert pq.read_table(f"{scratch}/report").column("written").to_pylist() == [1_000_000] * 10
