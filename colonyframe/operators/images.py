@@ -33,8 +33,8 @@ from colonyframe.sources.files import annotation_files, image_files
 
 DEFAULT_SIZE = (1024, 1024)
 DEFAULT_QUALITY = 75
-# Largest Arrow batch handed to a pixel kernel; a decoded plate can be tens of megabytes.
-ARROW_BATCH_BYTES = 64 * 1024 * 1024
+# Largest Arrow batch handed to a pixel kernel (or one row, if that is larger); a decoded plate can be tens of megabytes.
+ARROW_BATCH_BYTES = 16 * 1024 * 1024
 # A sample with a larger crop fails: its pixels would not fit a task.
 MAX_CROP_BYTES = 512 * 1024 * 1024
 # Longest side that a JPEG file can have.
@@ -55,6 +55,14 @@ def _prepare(spark: SparkSession) -> None:
     limit_arrow_batches(spark)
 
 
+def _image_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows one at a time; their ``data`` stays in the Arrow batch instead of being copied."""
+    for batch in batches:
+        data, others = batch.column("data"), batch.drop_columns(["data"])
+        for i in range(batch.num_rows):
+            yield others.slice(i, 1).to_pylist()[0] | {"data": data[i].as_buffer()}
+
+
 def read_images(files: DataFrame) -> DataFrame:
     """Every ``.jpg`` file decoded in the JVM: valid, width, height, n_channels (never fails)."""
     codec.register(files.sparkSession)
@@ -87,16 +95,15 @@ def _resize_batches(size: tuple[int, int]):
     tw, th = size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                img = pixels.from_bytes(row["data"], row["width"], row["height"], row["n_channels"])
-                out = pixels.resize(img, tw, th)
-                yield pa.RecordBatch.from_pylist(
-                    [{"path": row["path"], "width": tw, "height": th,
-                      "n_channels": row["n_channels"], "data": out.tobytes()}],
-                    schema=pa.schema([("path", pa.string()), ("width", pa.int32()),
-                                      ("height", pa.int32()), ("n_channels", pa.int32()),
-                                      ("data", pa.binary())]))
+        for row in _image_rows(batches):
+            img = pixels.from_bytes(row["data"], row["width"], row["height"], row["n_channels"])
+            out = pixels.resize(img, tw, th)
+            yield pa.RecordBatch.from_pylist(
+                [{"path": row["path"], "width": tw, "height": th,
+                  "n_channels": row["n_channels"], "data": out.tobytes()}],
+                schema=pa.schema([("path", pa.string()), ("width", pa.int32()),
+                                  ("height", pa.int32()), ("n_channels", pa.int32()),
+                                  ("data", pa.binary())]))
     return run
 
 
@@ -209,17 +216,16 @@ def sample_items(row: dict, target: tuple[int, int], segmentation: bool, crops:
 
 def _item_batches(target: tuple[int, int], segmentation: bool, crops: bool, longest: int = MAX_JPEG_SIDE):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                items, size = [], 0
-                for item in sample_items(row, target, segmentation, crops, longest):
-                    items.append(item)
-                    size += len(item.get("data") or b"")
-                    if size >= ARROW_BATCH_BYTES:  # a plate's crops may be many times the plate
-                        yield pa.RecordBatch.from_pylist(items, schema=_ITEM_ARROW)
-                        items, size = [], 0
-                if items:
+        for row in _image_rows(batches):
+            items, size = [], 0
+            for item in sample_items(row, target, segmentation, crops, longest):
+                items.append(item)
+                size += len(item.get("data") or b"")
+                if size >= ARROW_BATCH_BYTES:  # a plate's crops may be many times the plate
                     yield pa.RecordBatch.from_pylist(items, schema=_ITEM_ARROW)
+                    items, size = [], 0
+            if items:
+                yield pa.RecordBatch.from_pylist(items, schema=_ITEM_ARROW)
     return run
 
 

@@ -1,4 +1,7 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import collection
@@ -83,3 +86,18 @@ def test_one_crop_per_box_with_the_box_size(spark):
         assert all(len(r.data) == r.width * r.height * 3 for r in crops)
 
     check()
+
+
+def test_crops_hold_one_image_at_a_time():
+    side, n = 1000, 20
+    label = {"id": 1, "class": "E.coli", "x": 0, "y": 0, "width": 2, "height": 2}
+    row = {"path": "a", "stem": "a", "sample_id": 1, "labels": [label], "text": "", "width": side, "height": side,
+           "n_channels": 1, "data": bytes(side * side)}
+    batch = pa.RecordBatch.from_pylist([row] * n)
+    tracemalloc.start()
+    try:
+        kinds = [k for out in images._item_batches((8, 8), False, True)(iter([batch])) for k in out.column("kind").to_pylist()]
+        assert tracemalloc.get_traced_memory()[1] < 5 * side * side
+    finally:
+        tracemalloc.stop()
+    assert kinds == ["crop", "sample"] * n
