@@ -49,10 +49,19 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(key, str(ARROW_BATCH_BYTES))
 
 
+def limit_parquet_buffers(spark: SparkSession) -> None:
+    """Lets Parquet writers look at the size of their pages from the first row on, unless the session says
+    otherwise. By default they hold at least 100 rows, which is several hundred megabytes of pixels a task."""
+    for key in ("parquet.page.size.row.check.min", "parquet.block.size.row.check.min"):
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, "1")
+
+
 def _prepare(spark: SparkSession) -> None:
     codec.register(spark)
     ship_package(spark)
     limit_arrow_batches(spark)
+    limit_parquet_buffers(spark)
 
 
 def _image_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

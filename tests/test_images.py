@@ -1,7 +1,9 @@
 import tracemalloc
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import collection
@@ -88,6 +90,15 @@ def test_one_crop_per_box_with_the_box_size(spark):
     check()
 
 
+def test_few_large_images_do_not_wait_for_a_hundred_rows_in_a_writer(spark, scratch):
+    rows = [(f"{i}.jpg", collection.T0, 1, png(8, 8)) for i in range(6)]
+    resized = images.resize_images(spark.createDataFrame(rows, collection.SCHEMA).coalesce(1))
+    resized.write.option("parquet.block.size", 4 * 1024 * 1024).option("parquet.enable.dictionary", False) \
+        .option("compression", "none").parquet(f"{scratch}/resized")
+    (part,) = Path(scratch, "resized").glob("*.parquet")
+    assert pq.ParquetFile(part).num_row_groups > 1
+
+
 def test_crops_hold_one_image_at_a_time():
     side, n = 1000, 20
     label = {"id": 1, "class": "E.coli", "x": 0, "y": 0, "width": 2, "height": 2}
