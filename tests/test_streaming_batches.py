@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -124,3 +125,16 @@ def test_batches_keep_pairs_together_and_survive_a_stop(spark, scratch):
     for size in (2, 1):
         got = batches.process_batches(files, os.path.join(scratch, "out"), f"{state}{'' if size == 2 else size}", size)
         assert {r.status for r in got.collect()} == {"ok"}
+
+
+def test_images_of_a_batch_are_dealt_over_all_cores(spark, scratch):
+    good = {r[0]: r for r in collection.rows()}
+    note, image = (good[f"{collection.ROOT}bright/1{s}"] for s in (".json", ".jpg"))
+    files = spark.createDataFrame([(f"file:/p/{n}{s}", *r[1:]) for n in range(12) for s, r in ((".json", note), (".jpg", image))],
+                                  stream.LISTING_SCHEMA)
+    shared = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"), "colonyframe")
+    earlier = set(shared.glob("dataset-report-*"))
+    got = batches.process_batches(files, f"{scratch}/out", f"{scratch}/state", size=12)
+    assert got.where("status = 'ok'").count() == 12
+    (report,) = set(shared.glob("dataset-report-*")) - earlier
+    assert len(list(report.glob("*/part-*.parquet"))) > 1  # one for each task that had images
