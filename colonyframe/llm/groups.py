@@ -9,7 +9,7 @@ outside the cluster's largest group is compared with every block.
 from __future__ import annotations
 
 import weakref
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +47,23 @@ def discard(*tables: DataFrame) -> None:
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def spanning(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Joins ``count`` items into groups: each but the first of a group, and one it resembles.
+
+    ``alike`` says which of several items resemble a given one.
+    """
+    left = np.arange(count)
+    while len(left):
+        reached, left = [left[0]], left[1:]
+        while reached and len(left):
+            at = reached.pop()
+            near = alike(at, left)
+            for other in left[near]:
+                yield int(at), int(other)
+            reached += left[near].tolist()
+            left = left[~near]
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``id, component`` (the smallest id reachable) for every id in ``edges`` (``a``, ``b``), stored.
 
@@ -133,16 +150,18 @@ def link_clusters(members: DataFrame, link: Linker, capacity: int) -> DataFrame:
     return found
 
 
-#: Bits of a sieve (4 MB); a fixed size, whatever the number of ids.
-_SIEVE_BITS = 1 << 25
+#: Least and most bits of a sieve (4 and 32 MB), and bits for each id in between.
+_SIEVE_BITS, _MOST_BITS, _BITS_PER_ID = 1 << 25, 1 << 28, 16
 
 
-def sieve(ids: DataFrame) -> np.ndarray:
-    """A bitmap of the ``id`` column modulo its fixed size, to drop most other rows before a shuffle."""
-    place = F.pmod(F.col("id"), F.lit(_SIEVE_BITS)) + 1
+def sieve(ids: DataFrame, count: int = 0) -> np.ndarray:
+    """A bitmap of the ``id`` column modulo its size, to drop most other rows before a shuffle. The size follows
+    from the ``count`` of ids, if that is known, so that no larger share of the others passes among many."""
+    size = min(max(_SIEVE_BITS, 1 << (_BITS_PER_ID * count - 1).bit_length()), _MOST_BITS) if count else _SIEVE_BITS
+    place = F.pmod(F.col("id"), F.lit(size)) + 1
     parts = (ids.select(F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit"))
              .groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
-    bits = np.zeros(_SIEVE_BITS // 8, np.uint8)
+    bits = np.zeros(size // 8, np.uint8)
     for p in parts:  # buckets count from 1 and hold 4096 bytes each
         bits[(p.bucket - 1) * 4096:p.bucket * 4096] = np.frombuffer(p.bits, np.uint8)
     return bits
@@ -150,5 +169,5 @@ def sieve(ids: DataFrame) -> np.ndarray:
 
 def passes(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Which ids may be in the sieve."""
-    place = ids % _SIEVE_BITS
+    place = ids % (8 * len(bits))
     return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1

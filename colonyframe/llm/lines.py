@@ -3,12 +3,13 @@
 Near copies are found by a segment-partition join: a line cut into one segment more than there may be
 edits keeps at least one of them whole. Every line is indexed by its segments, and looked up by those of its
 substrings that could be a segment of a line of equal or slightly smaller length. Lines that meet in the index
-form clusters, in which a banded bit-parallel edit distance decides. There, a line goes only if it is itself near
+and have nearly the same letters form clusters, in which a banded bit-parallel edit distance decides. There, a line goes only if it is itself near
 one that stays; lines that many small steps lead to are different lines.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -23,6 +24,8 @@ from colonyframe.session import ship_package
 EDITS, SHORTEST = 2, 20
 #: Bytes of lines compared at a time within a cluster.
 _BLOCK_BYTES = 8_000_000
+#: Letters told apart when lines meet in the index, and lines of one key up to which their letters are compared.
+_LETTERS, _MEETING = 32, 5000
 
 
 def split_lines(block: words.Block, shortest: int = SHORTEST) -> tuple[np.ndarray, ...]:
@@ -95,6 +98,65 @@ def _letter_counts(lines: list[bytes]) -> np.ndarray:
     return np.column_stack([np.array(counts, np.int32), [len(x) for x in lines]])
 
 
+def _letters(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """How often (modulo 256) each line has each byte modulo 32, as 32 bytes."""
+    length = end - start
+    line = np.repeat(np.arange(len(start)), length)
+    place = np.arange(len(line)) + np.repeat(start - (np.cumsum(length) - length), length)
+    counts = np.bincount(line * _LETTERS + data[place] % _LETTERS, minlength=len(start) * _LETTERS)
+    return pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(_LETTERS), len(start), [None, pa.py_buffer(counts.astype(np.uint8).tobytes())]).cast(pa.binary())
+
+
+def _similar(edits: int, most: int = _MEETING) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Edges ``a, b`` from rows (``id, line, letters``) sorted by ``id``: they join all lines of an id that may be
+    within ``edits`` of each other. An edit changes at most two letter counts.
+
+    Where more than ``most`` lines have one id, all of them are joined, so that no more are held at a time.
+    """
+    def near(letters: np.ndarray, other: np.ndarray) -> np.ndarray:
+        return np.abs((letters - other).view(np.int8).astype(np.int16)).sum(axis=-1) <= 2 * edits
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, line, letters = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, _LETTERS), np.uint8)
+        crowd = None  # the last id with too many lines, and one of them
+        for batch in itertools.chain(batches, [None]):
+            a, b = [], []
+            if batch is not None:  # after what the last batch left open
+                new = np.frombuffer(b"".join(batch.column(2).to_pylist()), np.uint8).reshape(-1, _LETTERS)
+                key, line, letters = (np.concatenate(x) for x in (
+                    (key, batch.column(0).to_numpy()), (line, batch.column(1).to_numpy()), (letters, new)))
+                one = np.r_[True, (key[1:] != key[:-1]) | (line[1:] != line[:-1])][:len(key)]
+                key, line, letters = key[one], line[one], letters[one]
+            if crowd:
+                more = np.searchsorted(key, crowd[0], side="right")
+                a.append(np.full(more, crowd[1]))
+                b.append(line[:more])
+                key, line, letters = key[more:], line[more:], letters[more:]
+            border = np.flatnonzero(key[1:] != key[:-1]) + 1
+            starts, ends = np.r_[0, border], np.r_[border, len(key)]
+            rest = len(key) if batch is None or ends[-1] - starts[-1] > most else starts[-1]
+            starts, ends = starts[ends <= rest], ends[ends <= rest]
+            two = starts[ends - starts == 2]
+            two = two[near(letters[two], letters[two + 1])]
+            a.append(line[two])
+            b.append(line[two + 1])
+            several = ends - starts > 2
+            for i, j in zip(starts[several], ends[several], strict=True):
+                if j - i > most:
+                    crowd = key[i], line[i]
+                    a.append(np.full(j - i, line[i]))
+                    b.append(line[i:j])
+                else:
+                    own = letters[i:j]
+                    pairs = list(groups.spanning(j - i, lambda at, others, own=own: near(own[others], own[at])))
+                    a.append(line[[i + x for x, _ in pairs]] if pairs else line[:0])
+                    b.append(line[[i + y for _, y in pairs]] if pairs else line[:0])
+            key, line, letters = key[rest:], line[rest:], letters[rest:]
+            yield pa.RecordBatch.from_pydict({"a": np.concatenate(a), "b": np.concatenate(b)})
+    return run
+
+
 def _near_leaders(edits: int) -> Callable[[pa.Table], pa.Table]:
     """For lines within ``edits`` of a leader that stays: their ``id``, and the leader's as ``component``.
 
@@ -194,19 +256,22 @@ def remove_repeated_lines(docs: DataFrame, edits: int = EDITS, shortest: int = S
             value, one = np.unique(value, return_index=True)
             line, key = segment_keys(block.data, start[one], end[one], edits)
             key = key.view(np.int64)
-            if chosen:
-                known = groups.passes(chosen.value, key)
-                line, key = line[known], key[known]
-            return {"id": key, "line": value.view(np.int64)[line]}
+            if not chosen:
+                return {"id": key, "line": value.view(np.int64)[line]}
+            known = groups.passes(chosen.value, key)
+            line, key = line[known], key[known]
+            met, row = np.unique(line, return_inverse=True)
+            letters = _letters(block.data, start[one][met], end[one][met])
+            return {"id": key, "line": value.view(np.int64)[line], "letters": letters.take(pa.array(row))}
         return rows
 
     shared = groups.stored(per_block(keys(), "id bigint, line bigint").groupBy("id")
                            .agg(F.min("line").alias("least"), F.max("line").alias("most"))
-                           .where("least < most").select("id", "least"))
-    chosen = spark.sparkContext.broadcast(groups.sieve(shared))
-    met = (per_block(keys(chosen), "id bigint, line bigint").join(shared, "id")
-           .select(F.col("line").alias("a"), F.col("least").alias("b")))
-    clusters = groups.components(met)
+                           .where("least < most").select("id"))
+    chosen = spark.sparkContext.broadcast(groups.sieve(shared, shared.count()))
+    met = (per_block(keys(chosen), "id bigint, line bigint, letters binary")
+           .repartition("id").sortWithinPartitions("id", "line"))
+    clusters = groups.components(met.mapInArrow(_similar(edits), "a bigint, b bigint"))
     groups.discard(shared)
     listed = spark.sparkContext.broadcast(groups.sieve(clusters))
 

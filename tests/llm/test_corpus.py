@@ -217,6 +217,28 @@ def test_lines_that_differ_in_digits_stay(spark):
     assert sorted(r.text.split("\n")[1] for r in found if "\n" in r.text.strip("\n")) == stay
 
 
+def test_lines_meet_only_if_their_letters_are_nearly_the_same():
+    """A made-up index: lines that share a part of their text are compared later only if they may be near copies."""
+    texts = [f"{prose(i, 6)} and so on" for i in range(40)]
+    texts += [texts[3] + "s", texts[3][1:], texts[30].replace("and", "und")]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    end = np.cumsum([len(t.encode()) for t in texts])
+    letters = lines._letters(data, np.r_[0, end[:-1]], end).to_pylist()
+
+    def groups_of(most, size):
+        rows = [(7, k, x) for k, x in enumerate(letters)] + [(8, 1, letters[1]), (8, 1, letters[1]), (9, 5, letters[3]), (9, 6, letters[40])]
+        batches = [pa.RecordBatch.from_pydict(dict(zip(("id", "line", "letters"), map(list, zip(*rows[k:k + size], strict=True)), strict=True)))
+                   for k in range(0, len(rows), size)]
+        return {frozenset(x) for found in lines._similar(2, most)(iter(batches))
+                for x in zip(found.column(0).to_pylist(), found.column(1).to_pylist(), strict=True)}
+
+    for size in (1, 5, 100):
+        found = groups_of(5000, size)
+        assert {x for edge in found for x in edge} == {3, 40, 41, 30, 42, 5, 6} and len(found) == 4
+        everything = groups_of(10, size)
+        assert {x for edge in everything for x in edge} == set(range(len(texts)))
+
+
 def test_lines_of_a_cluster_larger_than_a_block(spark):
     readings = [f"Plate reading {i:04d} was taken".encode() for i in range(0, 4000, 13)]
     rows = [(1, i, len(x), bytearray(x), i, 0, 0) for i, x in enumerate(readings)]
