@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colonyframe.llm import groups, words
@@ -72,18 +72,15 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "key", "hashes", "bits"])
 
 
+def _regions(hashes: Column) -> Column:
+    """For each tree the hash of the values that neighbours must share."""
+    return F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)),
+                       lambda tree: F.xxhash64(tree, F.substring(hashes, tree * (4 * DEPTH) + 1, F.lit(4 * PREFIX))))
+
+
 def _alike(bits: np.ndarray) -> Iterator[tuple[int, int]]:
     """Joins rows with similar sketches: each row but the first of a group, and one it resembles."""
-    left = np.arange(len(bits))
-    while len(left):
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            at = reached.pop()
-            near = (bits[left] == bits[at]).mean(axis=1) >= ALIKE
-            for other in left[near]:
-                yield int(at), int(other)
-            reached += left[near].tolist()
-            left = left[~near]
+    return groups.spanning(len(bits), lambda at, others: (bits[others] == bits[at]).mean(axis=1) >= ALIKE)
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,9 +152,24 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     alone = (F.col("n_shingles") == 0) | F.col("doc_id").isNull()
     full = sketched.where(~alone)
     sets = full.groupBy("key").agg(F.min("doc_id").alias("id"), F.first("hashes").alias("hashes"), F.first("bits").alias("bits"))
-    value = F.substring("hashes", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
-    forest = (sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-              .select("tree", value.alias("value"), "id", "bits")
+    # most sets are alone in most regions, where they have no neighbours; only the others are sorted
+    crowded = groups.stored(full.select(F.xxhash64("key").alias("set"), F.explode(_regions(F.col("hashes"))).alias("id"))
+                            .groupBy("id").agg(F.min("set").alias("least"), F.max("set").alias("most"))
+                            .where("least < most").select("id"))
+    inhabited = spark.sparkContext.broadcast(groups.sieve(crowded, crowded.count()))
+
+    def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            region = batch.column(3).flatten().to_numpy().reshape(-1, TREES)
+            row, tree = np.nonzero(groups.passes(inhabited.value, region))
+            hashes = np.frombuffer(b"".join(batch.column(1).to_pylist()), f"S{4 * DEPTH}")
+            value = [hashes[k:k + 1].tobytes() for k in row * TREES + tree]
+            yield pa.RecordBatch.from_arrays([pa.array(tree, pa.int32()), pa.array(value, pa.binary()),
+                                              batch.column(0).take(pa.array(row)), batch.column(2).take(pa.array(row))],
+                                             ["tree", "value", "id", "bits"])
+
+    forest = (sets.select("id", "hashes", "bits", _regions(F.col("hashes")))
+              .mapInArrow(planted, "tree int, value binary, id bigint, bits binary")
               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "tree", "value", "id")
               .sortWithinPartitions("tree", "value", "id"))
     clusters = groups.components(forest.mapInArrow(_neighbours, "a bigint, b bigint"))
@@ -180,5 +192,5 @@ def group_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
     found = sets.select("key", "id").join(linked, "id", "left").select("key", F.coalesce("component", "id").alias("component_id"))
     placed = groups.stored(full.select("doc_id", "n_shingles", "key").join(found, "key").drop("key")
                            .union(sketched.where(alone).select("doc_id", "n_shingles", "doc_id")))
-    groups.discard(sketched, clusters, members, linked)
+    groups.discard(sketched, crowded, clusters, members, linked)
     return placed.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
