@@ -64,6 +64,15 @@ def test_label_propagation_matches_brute_force(spark):
     assert got == _brute_lpa(pairs, 4)
 
 
+def test_tasks_grow_with_the_graph(spark, monkeypatch):
+    rnd = random.Random(5)
+    pairs = sorted({(rnd.randrange(60), 1000 + rnd.randrange(20)) for _ in range(200)})
+    monkeypatch.setattr(graphs, "ROWS_PER_TASK", 20)
+    labels = graphs.communities(_edges(spark, pairs + pairs), 3)
+    assert {r.vertex: r.label for r in labels.collect()} == _brute_lpa(pairs, 3)
+    assert labels.rdd.getNumPartitions() >= 2 * len(pairs) // 20
+
+
 def test_regression_matches_least_squares(spark):
     rng = np.random.default_rng(1)
     x = rng.uniform(4, 8, 200).round(1)
