@@ -73,6 +73,15 @@ def test_tasks_grow_with_the_graph(spark, monkeypatch):
     assert labels.rdd.getNumPartitions() >= 2 * len(pairs) // 20
 
 
+def test_tasks_grow_with_the_paths(spark, monkeypatch):
+    rnd = random.Random(5)
+    pairs = sorted({(rnd.randrange(60), 1000 + rnd.randrange(20)) for _ in range(200)})
+    monkeypatch.setattr(graphs, "ROWS_PER_TASK", 20)
+    paths = graphs.shortest_paths(_edges(spark, pairs + pairs), spark.createDataFrame([(pairs[0][0],)], "source bigint"), 3)
+    assert {r.vertex: r.hops for r in paths.collect()} == _brute_bfs(pairs, pairs[0][0], 3)
+    assert paths.rdd.getNumPartitions() >= 2 * len(pairs) // 20
+
+
 def test_regression_matches_least_squares(spark):
     rng = np.random.default_rng(1)
     x = rng.uniform(4, 8, 200).round(1)
