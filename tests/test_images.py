@@ -112,3 +112,10 @@ def test_crops_hold_one_image_at_a_time():
     finally:
         tracemalloc.stop()
     assert kinds == ["crop", "sample"] * n
+
+
+def test_images_are_scanned_in_more_splits_than_cores(spark, scratch):
+    collection.frame(spark).repartition(24, "path").write.parquet(f"{scratch}/listing")
+    stored = len(list(Path(f"{scratch}/listing").glob("*.parquet")))
+    listing = spark.read.parquet(f"{scratch}/listing")
+    assert samples.image_status(listing).rdd.getNumPartitions() == stored > 2 * spark.sparkContext.defaultParallelism
