@@ -32,6 +32,13 @@ def scratch():
     return tempfile.mkdtemp(prefix="run-")
 
 
+@pytest.fixture()
+def few_bytes(spark):
+    spark.conf.set("spark.colonyframe.annotationBroadcastBytes", "700")
+    yield
+    spark.conf.unset("spark.colonyframe.annotationBroadcastBytes")
+
+
 def png(width: int, height: int, channels: int = 3, pixel=None) -> bytes:
     """A PNG (8-bit, filter 0) whose byte at (x, y, c) is pixel(x, y, c), in R, G, B(, A) order."""
     pixel = pixel or (lambda x, y, c: (7 * x + 13 * y + 31 * c) % 256)
